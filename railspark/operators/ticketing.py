@@ -496,3 +496,56 @@ def allocate_seats(
         F.explode(F.sequence(F.col("upto") - F.col("size") + 1, F.col("upto"))).alias("pos"),
     )
     return wanted.join(free, ["schedule_id", "pos"]).select("booking_id", "schedule_id", "seat_id")
+
+
+def apply_refunds(
+    bookings: DataFrame,
+    bookedseats: DataFrame,
+    payments: DataFrame,
+    requests: DataFrame,
+    at: str = "2025-10-01 00:00:00",
+) -> tuple[DataFrame, DataFrame]:
+    """Refund the requested paid bookings.
+
+    ``requests`` holds ``booking_id`` (repeats allowed). Only bookings whose
+    current status is paid are refunded, so a repeated request changes
+    nothing. Returns ``(summary, new_versions)``: per refunded booking its new
+    status, the distinct seats freed and the money returned (a shared payment
+    is returned once, to the lowest requested booking id; a missing payment or
+    amount returns 0), and the new booking rows to append to the feed, dated
+    ``at`` (or just after the current version if that is later).
+    """
+    cur = current_bookings(bookings)
+    req = requests.select("booking_id").distinct()
+    hit = cur.join(req, "booking_id", "left_semi").where(F.col("status_id") == PAID)
+    freed = (
+        tickets(bookedseats)
+        .where(F.col("seat_id").isNotNull())
+        .join(hit.select("booking_id"), "booking_id", "left_semi")
+        .groupBy("booking_id")
+        .agg(F.count_distinct("seat_id").alias("freed_seats"))
+    )
+    owner = (
+        hit.where(F.col("payment_id").isNotNull())
+        .groupBy("payment_id")
+        .agg(F.min("booking_id").alias("booking_id"))
+        .join(payments.select("payment_id", "amount"), "payment_id", "left")
+        .select("booking_id", F.coalesce(F.col("amount").cast("long"), F.lit(0)).alias("refund"))
+    )
+    summary = (
+        hit.select("booking_id")
+        .join(freed, "booking_id", "left")
+        .join(owner, "booking_id", "left")
+        .select(
+            "booking_id",
+            F.lit(3).alias("status_id"),
+            F.coalesce("freed_seats", F.lit(0)).cast("long").alias("freed_seats"),
+            F.coalesce("refund", F.lit(0)).cast("long").alias("refund"),
+        )
+    )
+    when = F.lit(at).cast("timestamp_ntz")
+    versions = hit.withColumn("status_id", F.lit(3)).withColumn(
+        "changed_at",
+        F.greatest(when, F.timestamp_add("MICROSECOND", F.lit(1), F.col("changed_at"))),
+    ).select(*bookings.columns)
+    return summary, versions
