@@ -549,3 +549,85 @@ def apply_refunds(
         F.greatest(when, F.timestamp_add("MICROSECOND", F.lit(1), F.col("changed_at"))),
     ).select(*bookings.columns)
     return summary, versions
+
+
+def run_free_seats(
+    bookings: DataFrame, bookedseats: DataFrame, schedules: DataFrame,
+    carriages: DataFrame, seats: DataFrame,
+) -> DataFrame:
+    """``schedule_id, free_seats``: bookable seats of the run's train not held
+    by any paid or reserved ticket of the run (any leg)."""
+    st = seat_trains(seats, carriages).where(~F.col("blocked")).select("seat_id", "train_id")
+    run_seats = schedules.select("schedule_id", "train_id").join(st, "train_id")
+    cur = current_bookings(bookings)
+    held = held_tickets(cur, bookedseats.where(F.col("seat_id").isNotNull())).select(
+        "schedule_id", "seat_id"
+    )
+    free = run_seats.select("schedule_id", "seat_id").join(
+        held, ["schedule_id", "seat_id"], "left_anti"
+    )
+    counts = free.groupBy("schedule_id").agg(F.count(F.lit(1)).alias("free_seats"))
+    return schedules.select("schedule_id").join(counts, "schedule_id", "left").select(
+        "schedule_id", F.coalesce("free_seats", F.lit(0)).cast("long").alias("free_seats")
+    )
+
+
+def notify(
+    free_before: DataFrame,
+    free_after: DataFrame,
+    prices_before: DataFrame,
+    prices_after: DataFrame,
+    subscriptions: DataFrame,
+    at: str = "2025-10-01 00:00:00",
+) -> DataFrame:
+    """Notification rows for subscribers of runs that gained free seats from
+    zero, or got their first price.
+
+    ``free_*`` hold ``schedule_id, free_seats`` for the two states;
+    ``prices_*`` the fares of each state; ``subscriptions`` holds
+    ``account_id, schedule_id``. Returns ``account_id, schedule_id, kind,
+    message, status, datetime`` rows, one per subscriber and event.
+    """
+    reopened = (
+        free_before.where(F.col("free_seats") == 0)
+        .select("schedule_id")
+        .join(free_after.where(F.col("free_seats") > 0), "schedule_id")
+        .select(
+            "schedule_id",
+            F.lit("seats_available").alias("kind"),
+            F.format_string("Run %d has %d free seats again", "schedule_id", "free_seats")
+            .alias("message"),
+        )
+    )
+    first_price = (
+        prices_after.where(F.col("schedule_id").isNotNull() & F.col("price").isNotNull())
+        .groupBy("schedule_id")
+        .agg(F.min("price").alias("from_price"))
+        .join(prices_before.where(F.col("price").isNotNull()).select("schedule_id"),
+              "schedule_id", "left_anti")
+        .select(
+            "schedule_id",
+            F.lit("first_price").alias("kind"),
+            F.format_string("Run %d is on sale from %d", "schedule_id", "from_price")
+            .alias("message"),
+        )
+    )
+    events = reopened.unionByName(first_price)
+    return subscriptions.select("account_id", "schedule_id").distinct().join(
+        events, "schedule_id"
+    ).select(
+        "account_id", "schedule_id", "kind", "message",
+        F.lit("new").alias("status"), F.lit(at).cast("timestamp_ntz").alias("datetime"),
+    )
+
+
+def run_subscriptions(bookings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Accounts subscribed to a run: the accounts of every buyer with a
+    booking on it."""
+    buyers = current_bookings(bookings).where(
+        F.col("customer_id").isNotNull() & F.col("schedule_id").isNotNull()
+    ).select(F.col("customer_id").alias("passenger_id"), "schedule_id").distinct()
+    return buyers.join(
+        accounts.where(F.col("passenger_id").isNotNull()).select("account_id", "passenger_id"),
+        "passenger_id",
+    ).select("account_id", "schedule_id").distinct()

@@ -272,3 +272,31 @@ FROM parties p JOIN cap USING (schedule_id)
 JOIN free f ON f.schedule_id = p.schedule_id AND f.pos > p.upto - p.size AND f.pos <= p.upto
 WHERE p.upto <= cap.capacity
 """
+
+
+NOTIFY_CUT = "2025-06-01 00:00:00"
+
+
+def notify_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """Notifications between the state of 2025-06-01 and now: runs that were
+    sold out then and have seats now, and runs priced only since. Fares carry
+    no time, so their serial id orders them: fares with ids up to the largest
+    id of a fare for a run departing before the cut count as known then."""
+    from pyspark.sql import functions as F
+
+    b, s, sch, car, st, pr, acc = _t(
+        spark, root, "bookings", "bookedseats", "schedules", "carriages", "seats", "prices",
+        "accounts",
+    )
+    cut = F.lit(NOTIFY_CUT).cast("timestamp_ntz")
+    before_b = b.where(F.col("changed_at") < cut)
+    known = pr.join(sch.where(F.col("departure_time") < cut).select("schedule_id"), "schedule_id",
+                    "left_semi").agg(F.max("price_id")).first()[0]
+    prices_before = pr.where(F.col("price_id") <= F.lit(known if known is not None else 0))
+    return tk.notify(
+        tk.run_free_seats(before_b, s, sch, car, st),
+        tk.run_free_seats(b, s, sch, car, st),
+        prices_before,
+        pr,
+        tk.run_subscriptions(b, acc),
+    )
