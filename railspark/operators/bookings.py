@@ -8,7 +8,7 @@ two columns are copies, so the result does not depend on file order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railspark.schema import HOLDING_STATUSES
@@ -22,19 +22,14 @@ WHOLE_RUN_TO = 2_147_483_647
 def current_bookings(bookings: DataFrame) -> DataFrame:
     """One row per ``booking_id``: the version with the latest ``changed_at``.
 
-    A single hash aggregation on ``booking_id`` with map-side partial
-    aggregation: copies and superseded versions are dropped before the
-    shuffle, and the output stays hash-partitioned on ``booking_id`` so joins
-    to tickets on that key need no second exchange of this side.
+    Written as ``row_number() = 1`` over ``booking_id`` so that the planner
+    (a) prunes the scan to the columns the caller uses, and (b) keeps only the
+    newest version per booking inside each map task before the shuffle
+    (a partial window group limit). The output is hash-partitioned on
+    ``booking_id``, so joins to tickets on that key reuse the partitioning.
     """
-    cols = bookings.columns
-    rest = [c for c in cols if c != "booking_id"]
-    latest = F.max_by(F.struct(*rest), F.col("changed_at")).alias("_v")
-    return (
-        bookings.groupBy("booking_id")
-        .agg(latest)
-        .select("booking_id", *[F.col(f"_v.{c}").alias(c) for c in rest])
-    )
+    w = Window.partitionBy("booking_id").orderBy(F.col("changed_at").desc())
+    return bookings.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def bookings_touching(bookings: DataFrame, cond: Column) -> DataFrame:
@@ -51,8 +46,14 @@ def bookings_touching(bookings: DataFrame, cond: Column) -> DataFrame:
 
 
 def tickets(bookedseats: DataFrame) -> DataFrame:
-    """Tickets with copies removed: rows equal in ``booked_seats_id`` are copies."""
-    return bookedseats.dropDuplicates(["booked_seats_id"])
+    """Tickets with copies removed: rows equal in ``booked_seats_id`` are copies.
+
+    The table is hash-partitioned by ``booking_id`` once; the de-duplication
+    (keyed on booking and ticket id, equivalent since copies are equal) and
+    the usual next step, a join to bookings on ``booking_id``, both reuse
+    that partitioning instead of shuffling twice.
+    """
+    return bookedseats.repartition("booking_id").dropDuplicates(["booking_id", "booked_seats_id"])
 
 
 def is_holding(status: Column | str = "status_id") -> Column:
