@@ -11,7 +11,7 @@ from railspark.operators import metrics as mt
 from railspark.operators.bookings import current_bookings
 from railspark.schema import TABLES, write_order
 from railspark.session import new_work_dir
-from railspark.sources import layout, snapshots
+from railspark.sources import generate, layout, snapshots
 from railspark.sources.publish import read_published, write_set
 from railspark.sources.tables import read_table, read_tables
 
@@ -155,3 +155,19 @@ def upsert_current(
 
 
 MERGE_BOOKING_CHANGES_SQL = WRITE_CLUSTERED_SQL
+
+
+def generate_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Generate a synthetic table set as large as the given one and publish it.
+
+    The scale is taken from the given tickets (``bookedseats`` rows per unit
+    of scale), so the generated set grows with the data it stands in for.
+    Tables are written parents first, then the manifest.
+    """
+    per_unit = generate.TABLE_SIZES["bookedseats"]
+    n = max(1, int(read_table(spark, root, "bookedseats").count() // per_unit))
+    frames = generate.generate_tables(spark, n, seed=0, as_of=SNAPSHOT_AT[:10])
+    target = new_work_dir(spark, "generated")
+    return write_set(spark, frames, target, list(frames)).select(
+        "table_name", "write_order", F.col("rows").alias("rows_written")
+    )

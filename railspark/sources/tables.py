@@ -27,3 +27,20 @@ def read_tables(
 ) -> dict[str, DataFrame]:
     """The named tables of ``root`` as a dict of lazy DataFrames."""
     return {n.lower(): read_table(spark, root, n) for n in names}
+
+
+def create_table(
+    spark: SparkSession, root: str, name: str, df: DataFrame | None = None
+) -> DataFrame:
+    """Create a table of ``root`` under its declared schema unless it exists.
+
+    The rows of ``df`` (or none) are cast to the declared column types and
+    order; an existing table is left as it is, so running the same creation
+    twice is harmless. Returns the table as stored.
+    """
+    name = name.lower()
+    schema = TABLES[name]
+    rows = df if df is not None else spark.createDataFrame([], schema)
+    typed = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    typed.write.mode("ignore").parquet(table_path(root, name))
+    return read_table(spark, root, name)

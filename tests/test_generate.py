@@ -1,0 +1,121 @@
+import hashlib
+from datetime import date
+
+import pytest
+
+from railspark.operators import integrity
+from railspark.plans import storage as plans
+from railspark.schema import RELATIONS, TABLES
+from railspark.sources import generate as gen
+from railspark.sources.tables import create_table, read_table
+
+SEED, AS_OF = 7, "2025-01-01"
+
+
+def h(table, column, i, salt=""):
+    parts = [str(SEED), table, column, str(i)] + ([salt] if salt else [])
+    return int(hashlib.md5("|".join(parts).encode()).hexdigest()[:15], 16)
+
+
+def expected_date(table, column, i):
+    end = date.fromisoformat(AS_OF)
+    start = end.replace(year=end.year - gen.YEARS_BACK)
+    span = (end - start).days + 1
+    return date.fromordinal(start.toordinal() + h(table, column, i) % span)
+
+
+def test_rows_per_table():
+    assert gen.rows_for("bookedseats", 3) == 6000
+    assert gen.rows_for("trains", 3) == 3
+    assert gen.rows_for("unlisted", 3) == 3
+    assert gen.rows_for("lookup", 3, {"lookup": 0}) == 5
+
+
+def test_bookings_match_a_brute_force(spark):
+    n = 1
+    counts = {t: gen.rows_for(t, n) for t in TABLES}
+    got = gen.generate_table(spark, "bookings", counts["bookings"], counts, SEED, AS_OF).collect()
+    assert len(got) == counts["bookings"]
+    fks = {c: p for child, c, p in RELATIONS if child == "bookings"}
+    for r in got:
+        i = r.booking_id
+        for col, parent in fks.items():
+            assert r[col] == h("bookings", col, i) % counts[parent] + 1
+        assert r.status_id == 1 + h("bookings", "status_id", i) % 1000
+        assert r.booking_date == expected_date("bookings", "booking_date", i)
+        assert r.changed_at.date() == expected_date("bookings", "changed_at", i)
+        assert (r.changed_at.hour, r.changed_at.minute) == (0, 0)
+
+
+def test_passenger_text_matches_a_brute_force(spark):
+    got = gen.generate_table(spark, "passengers", 300, {}, SEED, AS_OF).collect()
+    for r in got:
+        i = r.passenger_id
+        name = " ".join([
+            gen.SURNAMES[h("passengers", "full_name", i, "surname") % len(gen.SURNAMES)],
+            gen.GIVEN_NAMES[h("passengers", "full_name", i, "given") % len(gen.GIVEN_NAMES)],
+            gen.PATRONYMICS[h("passengers", "full_name", i, "patronymic") % len(gen.PATRONYMICS)],
+        ])
+        assert r.full_name == name
+        assert r.document_number == str(h("passengers", "document_number", i) % 10**10).zfill(10)
+        assert r.gender == gen.GENDERS[h("passengers", "gender", i) % 2]
+        assert r.date_of_birth == expected_date("passengers", "date_of_birth", i)
+
+
+def test_account_contacts(spark):
+    got = gen.generate_table(spark, "accounts", 200, {"passengers": 0}, SEED, AS_OF).collect()
+    for r in got:
+        i = r.account_id
+        assert r.passenger_id is None  # the parent table is empty
+        digest = hashlib.md5(f"{SEED}|accounts|password_hash|{i}".encode()).hexdigest()
+        assert r.password_hash == digest
+        d = str(h("accounts", "phone", i) % 10**10).zfill(10)
+        assert r.phone == f"+7 ({d[:3]}) {d[3:6]}-{d[6:8]}-{d[8:]}"
+        assert len(r.phone) <= 20
+        user = gen.WORDS[h("accounts", "email", i, "user") % len(gen.WORDS)]
+        assert r.email.startswith(user) and "@" in r.email
+
+
+def test_partitioning_does_not_change_rows(spark):
+    a = gen.generate_table(spark, "seats", 500, {"carriages": 40}, SEED, AS_OF, partitions=1)
+    b = gen.generate_table(spark, "seats", 500, {"carriages": 40}, SEED, AS_OF, partitions=7)
+    assert sorted(a.collect()) == sorted(b.collect())
+    sentence = a.first().description
+    assert sentence[0].isupper() and sentence.endswith(".")
+    assert len(sentence[:-1].split(" ")) == gen.SENTENCE_WORDS
+
+
+def test_generated_set_keeps_its_keys(spark):
+    tables = gen.generate_tables(spark, 2, SEED, AS_OF)
+    assert list(tables).index("trains") < list(tables).index("carriages")
+    assert integrity.check_primary_keys(tables).count() == 0
+    assert integrity.check_foreign_keys(tables).count() == 0
+    assert integrity.check_value_lengths(tables).count() == 0
+
+
+def test_cycle_is_an_error(spark):
+    cyclic = RELATIONS + (("trains", "number", "seats"),)
+    with pytest.raises(ValueError, match="cycle"):
+        gen.generate_tables(spark, 1, SEED, AS_OF, tables=["trains", "carriages", "seats"],
+                            relations=cyclic)
+
+
+def test_generate_tables_job_scales_with_the_tickets(spark, root):
+    tickets = read_table(spark, root, "bookedseats").count()
+    n = max(1, tickets // 2000)
+    got = {r.table_name: r.rows_written for r in plans.generate_tables(spark, root).collect()}
+    assert got == {t: gen.rows_for(t, n) for t in TABLES}
+
+
+def test_create_table_keeps_an_existing_table(spark, tmp_path):
+    root = str(tmp_path)
+    first = spark.createDataFrame([(1, "Central", "Moscow")], "a long, b string, c string").toDF(
+        "station_id", "name", "location")
+    assert create_table(spark, root, "Stations", first).count() == 1
+    again = spark.createDataFrame([(2, "North", "Omsk"), (3, "South", "Ufa")],
+                                  "station_id int, name string, location string")
+    kept = create_table(spark, root, "stations", again)
+    assert [r.station_id for r in kept.collect()] == [1]
+    assert kept.schema == TABLES["stations"]
+    empty = create_table(spark, root, "payments")
+    assert empty.count() == 0 and empty.schema == TABLES["payments"]
