@@ -177,15 +177,16 @@ def with_failed_rules(
     return out.withColumn("_failed", failed).drop("_dup", *hits)
 
 
-def validate(
+def judge(
     tables: Mapping[str, DataFrame], batch: Mapping[str, DataFrame] | None = None
-) -> dict[str, tuple[DataFrame, DataFrame]]:
-    """Split rows into accepted and rejected, per table.
+) -> dict[str, DataFrame]:
+    """Rows to judge per table, each with ``_failed``: the broken rules and
+    their values (empty when the row passes).
 
     With ``batch`` (new rows per table), only the batch is judged: its keys
     are compared with the stored and the batch rows together and its foreign
     keys with the stored and batch parents. Without it all stored rows are
-    judged. Rejected rows carry ``failed_rules`` (array of rule names).
+    judged.
     """
     stored = kept_rows(tables)
     if batch is None:
@@ -206,14 +207,28 @@ def validate(
         marked = with_failed_rules(n, df, parents)
         if "_new" in marked.columns:
             marked = marked.where(F.col("_new")).drop("_new")
-        accepted = marked.where(F.size("_failed") == 0).drop("_failed")
-        rejected = marked.where(F.size("_failed") > 0).withColumn(
-            "failed_rules", F.transform("_failed", lambda x: x["rule"])
-        ).drop("_failed")
-        out[n] = (accepted, rejected)
+        out[n] = marked
     return out
 
 
+def split_judged(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Accepted and rejected rows of one judged table; rejected rows carry
+    ``failed_rules`` (array of rule names)."""
+    accepted = marked.where(F.size("_failed") == 0).drop("_failed")
+    rejected = marked.where(F.size("_failed") > 0).withColumn(
+        "failed_rules", F.transform("_failed", lambda x: x["rule"])
+    ).drop("_failed")
+    return accepted, rejected
+
+
+def validate(
+    tables: Mapping[str, DataFrame], batch: Mapping[str, DataFrame] | None = None
+) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Split rows into accepted and rejected, per table (see ``judge``).
+    Rejected rows carry ``failed_rules`` (array of rule names)."""
+    return {n: split_judged(m) for n, m in judge(tables, batch).items()}
+
+
 def rule_counts(validated: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     """Rejected rows per table and rule."""
     frames = [

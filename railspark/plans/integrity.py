@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.operators import integrity as ig
 from railspark.schema import RELATIONS, TABLE_NAMES, key_of, string_limits, write_order
 from railspark.session import new_work_dir
-from railspark.sources.publish import write_set
+from railspark.sources.publish import write_sets
 from railspark.sources.tables import read_tables
 
 
@@ -94,11 +95,23 @@ def ingest_tables(spark: SparkSession, root: str) -> DataFrame:
     one published table set and rejected rows, with their failed rules, as a
     quarantine set; return row counts per table."""
     raw = read_tables(spark, root)
-    validated = ig.validate(raw)
+    judged = ig.judge(raw)
     out = new_work_dir(spark, "ingest")
-    order = write_order(list(validated))
-    write_set(spark, {n: a for n, (a, _) in validated.items()}, f"{out}/accepted", order)
-    write_set(spark, {n: r for n, (_, r) in validated.items()}, f"{out}/quarantine", order)
+
+    def frames_of(name: str) -> dict[str, DataFrame]:
+        # Judging a table shuffles it by key and joins it to its parents;
+        # keep the judged rows (lineage intact, so a lost block is
+        # recomputed) while both the accepted and the rejected share is
+        # written, instead of judging the table twice.
+        accepted, rejected = ig.split_judged(
+            judged[name].persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        return {f"{out}/accepted": accepted, f"{out}/quarantine": rejected}
+
+    write_sets(
+        spark, write_order(list(judged)), frames_of,
+        done=lambda name: judged[name].unpersist(),
+    )
     return ingest_report(spark, raw, out)
 
 

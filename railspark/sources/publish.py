@@ -9,7 +9,7 @@ which is ignored and can be written again under a new name.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -47,19 +47,44 @@ def write_set(
     must not exist yet: a table set is written once and never overwritten
     while someone may read it.
     """
-    if _exists(spark, target):
-        raise FileExistsError(f"{target} already exists; table sets are never overwritten")
     names = list(order) if order is not None else list(frames)
-    rows = []
-    for i, name in enumerate(names, start=1):
-        path = f"{target}/{name}"
-        frames[name].write.option("compression", compression).parquet(path)
-        rows.append((name, i, spark.read.parquet(path).count()))
-    manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-    manifest.coalesce(1).write.json(f"{target}/{MANIFEST}")
+    write_sets(spark, names, lambda name: {target: frames[name]}, compression)
     return read_manifest(spark, target)
 
 
+def write_sets(
+    spark: SparkSession,
+    order: Sequence[str],
+    frames_of: Callable[[str], Mapping[str, DataFrame]],
+    compression: str = "snappy",
+    done: Callable[[str], None] | None = None,
+) -> None:
+    """Write several table sets side by side, one table at a time.
+
+    ``frames_of(name)`` gives one table's frame in each target set
+    (``{target: frame}``). ``done(name)`` runs after that table is written
+    to every set, so frames that share a persisted parent can release it
+    before the next table. Every manifest is written after all tables of
+    all sets.
+    """
+    rows: dict[str, list[tuple[str, int, int]]] = {}
+    for i, name in enumerate(order, start=1):
+        for target, frame in frames_of(name).items():
+            if target not in rows and _exists(spark, target):
+                raise FileExistsError(
+                    f"{target} already exists; table sets are never overwritten"
+                )
+            path = f"{target}/{name}"
+            frame.write.option("compression", compression).parquet(path)
+            rows.setdefault(target, []).append((name, i, spark.read.parquet(path).count()))
+        if done is not None:
+            done(name)
+    for target, listed in rows.items():
+        spark.createDataFrame(listed, MANIFEST_SCHEMA).coalesce(1).write.json(
+            f"{target}/{MANIFEST}"
+        )
+
+
 def read_manifest(spark: SparkSession, target: str) -> DataFrame:
     """The manifest of a published table set; fails if the set has none."""
     path = f"{target}/{MANIFEST}"
