@@ -81,15 +81,19 @@ SELECT 'added' AS side, * FROM (SELECT * FROM b EXCEPT ALL SELECT * FROM a)
 
 def retain_latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Store bookings by version date, keep the 3 latest dates and delete the
-    expired ones once the kept ones are confirmed; return the split."""
+    expired ones once the kept ones are confirmed; return the split.
+
+    The split is counted from the source table, one row per date. The write
+    is range-partitioned on (date, booking id) so that a date holding a large
+    share of the rows is spread over several tasks instead of one.
+    """
     b = read_table(spark, root, "bookings").withColumn("version_date", F.to_date("changed_at"))
+    retention = snapshots.retain_latest(b, "version_date", 3)
     path = new_work_dir(spark, "versions") + "/bookings"
-    b.repartition("version_date").write.partitionBy("version_date").parquet(path)
-    stored = spark.read.parquet(path)
-    retention = snapshots.retain_latest(stored, "version_date", 3)
+    (b.repartitionByRange("version_date", "booking_id")
+     .write.partitionBy("version_date").parquet(path))
     snapshots.drop_expired_partitions(spark, path, "version_date", retention)
-    return snapshots.retain_latest(read_table(spark, root, "bookings").withColumn(
-        "version_date", F.to_date("changed_at")), "version_date", 3)
+    return retention
 
 
 RETAIN_LATEST_SNAPSHOTS_SQL = """

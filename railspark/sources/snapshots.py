@@ -81,26 +81,44 @@ def retain_latest(df: DataFrame, version: str, n: int = 3) -> DataFrame:
     return ranked.select(version, (F.col("_r") <= n).alias("kept"), "rows")
 
 
+# Folder name Spark gives the partition of NULL values.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def drop_expired_partitions(
     spark: SparkSession, path: str, column: str, retention: DataFrame
 ) -> list[str]:
     """Delete the partition folders of expired versions of a table this job
     wrote under ``path`` (partitioned by ``column``), but only after every
-    kept version has been read back with its expected row count."""
-    kept = {r[column]: r.rows for r in retention.where("kept").collect()}
-    stored = spark.read.parquet(path)
-    found = {r[column]: r["count"] for r in stored.groupBy(column).count().collect()}
+    kept version has been read back with its expected row count.
+
+    ``retention`` has one row per version (see ``retain_latest``), so it is
+    as small as the number of versions. The folder is listed once and only
+    the kept partition folders are read back, so the check does not list or
+    scan the expired ones.
+    """
+    versions = retention.collect()
+    kept = {r[column]: r.rows for r in versions if r.kept}
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(path)
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    present = {st.getPath().getName(): st.getPath() for st in fs.listStatus(base)}
+
+    def folder_of(value) -> str:
+        return f"{column}={NULL_PARTITION if value is None else value}"
+
+    kept_folders = [f"{path}/{folder_of(v)}" for v in kept if folder_of(v) in present]
+    found = {}
+    if kept_folders:
+        stored = spark.read.option("basePath", path).parquet(*kept_folders)
+        found = {r[column]: r["count"] for r in stored.groupBy(column).count().collect()}
     for v, rows in kept.items():
         if found.get(v) != rows:
             raise RuntimeError(f"kept version {v} has {found.get(v)} rows, expected {rows}")
-    jvm = spark.sparkContext._jvm
-    fs = jvm.org.apache.hadoop.fs.Path(path).getFileSystem(
-        spark.sparkContext._jsc.hadoopConfiguration()
-    )
     removed = []
-    for r in retention.where(~F.col("kept")).collect():
-        p = jvm.org.apache.hadoop.fs.Path(f"{path}/{column}={r[column]}")
-        if fs.exists(p):
-            fs.delete(p, True)
+    for r in versions:
+        folder = present.get(folder_of(r[column]))
+        if not r.kept and folder is not None:
+            fs.delete(folder, True)
             removed.append(str(r[column]))
     return removed

@@ -58,6 +58,29 @@ def test_retention_needs_one_version(spark):
         snapshots.retain_latest(spark.range(1), "id", 0)
 
 
+def test_expired_partitions_are_deleted_after_kept_ones_are_confirmed(spark, tmp_path):
+    import datetime as dt
+
+    path = str(tmp_path / "versions")
+    days = [dt.date(2025, 1, d) for d in (1, 2, 2, 3, 3, 3)] + [None]
+    rows = spark.createDataFrame([(i, d) for i, d in enumerate(days)], "id long, v date")
+    rows.write.partitionBy("v").parquet(path)
+    retention = snapshots.retain_latest(rows, "v", 2)
+    removed = snapshots.drop_expired_partitions(spark, path, "v", retention)
+    assert sorted(removed, key=str) == ["2025-01-01", "None"]
+    left = spark.read.parquet(path).groupBy("v").count().collect()
+    assert {r.v: r["count"] for r in left} == {dt.date(2025, 1, 2): 2, dt.date(2025, 1, 3): 3}
+
+
+def test_expired_partitions_stay_when_a_kept_one_is_short(spark, tmp_path):
+    path = str(tmp_path / "versions")
+    spark.createDataFrame([(1, 1), (2, 2)], "id long, v int").write.partitionBy("v").parquet(path)
+    claimed = spark.createDataFrame([(2, True, 5), (1, False, 1)], "v int, kept boolean, rows long")
+    with pytest.raises(RuntimeError, match="kept version 2"):
+        snapshots.drop_expired_partitions(spark, path, "v", claimed)
+    assert spark.read.parquet(path).count() == 2
+
+
 def test_clustered_layout_skips_files(spark, root):
     from railspark.session import new_work_dir
     from railspark.sources import layout
