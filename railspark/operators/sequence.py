@@ -63,3 +63,46 @@ def row_number_within(
 ) -> DataFrame:
     """Add ``out``: 1, 2, ... within ``group`` in ``order`` (see :func:`running_total`)."""
     return running_total(df, group, order, piece, piece_descending, None, out)
+
+
+def previous_within(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    piece: Column,
+    columns: Sequence[str],
+    prefix: str = "_prev_",
+) -> DataFrame:
+    """Add ``prefix + c`` for each of ``columns``: its value in the row just
+    before within ``group`` in ascending ``order`` (NULL on a group's first
+    row), as ``lag`` over the group would, but without sending a whole group
+    to one task.
+
+    Rows are ordered inside each (group, piece); the first row of a piece
+    takes the last row of the nearest earlier non-empty piece, found in a
+    table of one row per (group, piece). ``piece`` must not decrease along
+    ``order`` within a group. NULL group values form their own group.
+    """
+    d = df.withColumn("_piece", piece)
+    in_piece = Window.partitionBy(*group, "_piece").orderBy(*order)
+    local = d.withColumn("_first", F.row_number().over(in_piece) == 1)
+    for c in columns:
+        local = local.withColumn(prefix + c, F.lag(c).over(in_piece))
+    last = d.groupBy(*group, "_piece").agg(
+        F.max_by(F.struct(*columns), F.struct(*order)).alias("_last")
+    )
+    earlier = Window.partitionBy(*group).orderBy("_piece")
+    keys = [*group, "_piece"]
+    carried = last.select(
+        *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+        F.lag("_last").over(earlier).alias("_carry"),
+    )
+    joined = local.join(
+        carried, [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(keys)]
+    )
+    for c in columns:
+        joined = joined.withColumn(
+            prefix + c,
+            F.when(F.col("_first"), F.col("_carry")[c]).otherwise(F.col(prefix + c)),
+        )
+    return joined.drop("_piece", "_first", "_carry", *[f"_k{i}" for i in range(len(keys))])
