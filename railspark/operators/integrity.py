@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from railspark.functions.keys import char_length_trimmed
@@ -151,8 +151,18 @@ def with_failed_rules(
     whose parent is absent is not checked.
     """
     key = key_of(name)
-    dup = F.count(F.lit(1)).over(Window.partitionBy(key)) > 1
-    out = df.withColumn("_dup", F.col(key).isNotNull() & dup)
+    # Keys held by more than one row, counted with a map-side combined
+    # aggregate (safe when one key holds most rows) and joined back; the
+    # repeated keys are usually few, so the join can be broadcast.
+    repeated = (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select(F.col(key).alias("_dup_key"), F.lit(True).alias("_dup"))
+    )
+    out = df.join(repeated, df[key] == repeated["_dup_key"], "left").drop("_dup_key")
+    out = out.withColumn("_dup", F.coalesce(F.col("_dup"), F.lit(False)))
     checks: list[tuple[Column, str, Column]] = [
         (F.col("_dup"), "primary_key", F.col(key).cast("string"))
     ]

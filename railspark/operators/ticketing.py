@@ -122,8 +122,11 @@ def trip_requests(bookings: DataFrame, schedules: DataFrame) -> DataFrame:
 def run_segments(stationvisit: DataFrame) -> DataFrame:
     """``schedule_id, seg_lo, seg_hi``: a run's segments are ``[seg_lo, seg_hi)``,
     i.e. ``1 .. max(station_order) - 1``; a run with a single stop gets the
-    one virtual segment 0 so that whole-run legs still meet each other."""
-    ext = _stops(stationvisit).groupBy("schedule_id").agg(
+    one virtual segment 0 so that whole-run legs still meet each other.
+    Every stop with an order counts, also one whose station is unknown."""
+    ext = stationvisit.where(
+        F.col("schedule_id").isNotNull() & F.col("station_order").isNotNull()
+    ).groupBy("schedule_id").agg(
         F.max("station_order").alias("max_order")
     )
     return ext.select(
