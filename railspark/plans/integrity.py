@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from railspark.operators import integrity as ig
 from railspark.schema import RELATIONS, TABLE_NAMES, key_of, string_limits, write_order
 from railspark.session import new_work_dir
-from railspark.sources.publish import write_sets
+from railspark.sources.publish import read_manifest, write_sets
 from railspark.sources.tables import read_tables
 
 
@@ -116,36 +116,27 @@ def ingest_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_report(spark: SparkSession, raw: dict[str, DataFrame], out: str) -> DataFrame:
-    """Rows read, kept, accepted and rejected per table, counted from the
-    raw tables and from the written sets."""
-    zero = F.lit(0).cast("long")
-    parts = []
-    for n, df in raw.items():
-        sources = (
-            (df, "rows_read"),
-            (spark.read.parquet(f"{out}/accepted/{n}"), "rows_accepted"),
-            (spark.read.parquet(f"{out}/quarantine/{n}"), "rows_rejected"),
-        )
-        for frame, measure in sources:
-            parts.append(
-                frame.agg(F.count(F.lit(1)).alias("n")).select(
-                    F.lit(n).alias("table_name"),
-                    *[(F.col("n") if m == measure else zero).alias(m)
-                      for m in ("rows_read", "rows_accepted", "rows_rejected")],
-                )
-            )
-    result = parts[0]
-    for f in parts[1:]:
+    """Rows read, kept, accepted and rejected per table: read rows counted
+    from the raw tables, the shares from the manifests of the written sets
+    (whose counts come from the written files' footers)."""
+    read = [
+        df.agg(F.count(F.lit(1)).alias("rows_read")).select(F.lit(n).alias("table_name"), "rows_read")
+        for n, df in raw.items()
+    ]
+    result = read[0]
+    for f in read[1:]:
         result = result.unionByName(f)
-    totals = result.groupBy("table_name").agg(
-        *[F.sum(m).cast("long").alias(m) for m in ("rows_read", "rows_accepted", "rows_rejected")]
-    )
-    return totals.select(
+    for share, measure in (("accepted", "rows_accepted"), ("quarantine", "rows_rejected")):
+        counts = read_manifest(spark, f"{out}/{share}").select(
+            "table_name", F.col("rows").alias(measure)
+        )
+        result = result.join(counts, "table_name", "left")
+    return result.select(
         "table_name",
-        "rows_read",
-        (F.col("rows_accepted") + F.col("rows_rejected")).alias("rows_kept"),
-        "rows_accepted",
-        "rows_rejected",
+        F.col("rows_read").cast("long").alias("rows_read"),
+        (F.col("rows_accepted") + F.col("rows_rejected")).cast("long").alias("rows_kept"),
+        F.col("rows_accepted").cast("long").alias("rows_accepted"),
+        F.col("rows_rejected").cast("long").alias("rows_rejected"),
     )
 
 
