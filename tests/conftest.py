@@ -28,6 +28,11 @@ def root():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_root():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
 @pytest.fixture(scope="session")
 def con(root):
     from tests.compare import duck

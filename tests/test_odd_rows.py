@@ -1,8 +1,6 @@
 """Every job that has reference SQL, run on the small tables that hold NULLs,
 repeated rows and repeated keys, and compared with the SQL on DuckDB."""
 
-import os
-
 import pytest
 
 from railspark.plans import integrity, reports, storage, ticketing, workload
@@ -19,11 +17,6 @@ MODULES = (
 CASES = [(module, name, sql) for module, cases in MODULES for name, sql in cases]
 
 
-@pytest.fixture(scope="module")
-def odd_root():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
-
-
 @pytest.fixture(scope="module")
 def odd_con(odd_root):
     return duck(odd_root)

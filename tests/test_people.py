@@ -43,6 +43,14 @@ def _phone(p):
 
 
 def test_contact_clusters_brute_force(spark, root):
+    assert check_contact_clusters(spark, root)
+
+
+def test_contact_clusters_brute_force_odd_rows(spark, odd_root):
+    check_contact_clusters(spark, odd_root)
+
+
+def check_contact_clusters(spark, root):
     rows = [r for r in spark.read.parquet(f"{root}/accounts.parquet").collect()
             if r.passenger_id is not None]
     parent = {}
@@ -68,11 +76,21 @@ def test_contact_clusters_brute_force(spark, root):
     for p in list(parent):
         comps.setdefault(find(p), []).append(p)
     exp = {(p, min(m), len(m)) for m in comps.values() if len(m) >= 2 for p in m}
-    got = {tuple(r) for r in plans.contact_clusters(spark, root).collect()}
-    assert got == exp and exp
+    got = [tuple(r) for r in plans.contact_clusters(spark, root).collect()]
+    assert len(got) == len(set(got)) and set(got) == exp
+    return exp
 
 
 def test_register_accounts_brute_force(spark, root):
+    exp = check_register_accounts(spark, root)
+    assert any(v[1] == "contact_taken" for v in exp.values())
+
+
+def test_register_accounts_brute_force_odd_rows(spark, odd_root):
+    check_register_accounts(spark, odd_root)
+
+
+def check_register_accounts(spark, root):
     rows = sorted(spark.read.parquet(f"{root}/accounts.parquet").collect(),
                   key=lambda r: r.account_id)
     taken, exp = set(), {}
@@ -87,9 +105,10 @@ def test_register_accounts_brute_force(spark, root):
         else:
             taken |= keys
             exp[r.account_id] = (True, None)
-    got = {r.account_id: (r.accepted, r.reason) for r in plans.register_accounts(spark, root).collect()}
-    assert got == exp
-    assert any(v[1] == "contact_taken" for v in exp.values())
+    out = plans.register_accounts(spark, root).collect()
+    got = {r.account_id: (r.accepted, r.reason) for r in out}
+    assert len(out) == len(got) and got == exp
+    return exp
 
 
 def test_register_accounts_chain(spark):
