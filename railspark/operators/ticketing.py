@@ -257,15 +257,26 @@ def double_bookings(
 ) -> DataFrame:
     """Pairs of held tickets on the same run and seat whose legs overlap.
 
-    The self-join is an equi-join on ``(schedule_id, seat_id)``: only tickets
-    of one seat on one run are compared, and every compared pair that
-    overlaps is a finding.
+    Tickets of one seat on one run are first sorted by the start of their
+    leg; a ticket overlaps another one exactly when it starts before the
+    latest end among the tickets sorted before it, or ends after the start
+    of the next one. Only such tickets enter the self-join, an equi-join on
+    ``(schedule_id, seat_id)`` that reuses the window's partitioning, so
+    seats without a conflict are never paired.
     """
     cur = current_bookings(bookings)
     held = with_leg_span(
         held_tickets(cur, tickets(bookedseats).where(F.col("seat_id").isNotNull())),
         stationvisit,
     ).select("schedule_id", "seat_id", "booked_seats_id", "leg_from", "leg_to")
+    by_start = Window.partitionBy("schedule_id", "seat_id").orderBy("leg_from", "booked_seats_id")
+    earlier_end = F.max("leg_to").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    next_start = F.lead("leg_from").over(by_start)
+    held = held.withColumn(
+        "_conflict",
+        F.coalesce(F.col("leg_from") < earlier_end, F.lit(False))
+        | F.coalesce(next_start < F.col("leg_to"), F.lit(False)),
+    ).where("_conflict").drop("_conflict")
     a = held.alias("a")
     b = held.alias("b")
     pairs = a.join(
