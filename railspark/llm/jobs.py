@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railspark.llm import exact_dedup, licenses, mixing, secrets
+from railspark.llm import decontamination, exact_dedup, licenses, lines, mixing, secrets, simhash, token_files, toxicity, urls
+
+
+# The last one is what makes a document rejected.
+TOXICITY_CATEGORIES = {"low_quality": "quality = 0", "toxic": "toxic = 1"}
+
+URL_RULES = (
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+)
+
+END_OF_DOCUMENT = 1
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -34,3 +50,43 @@ def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     the spans of assignments, access keys and hexadecimal runs."""
     found = secrets.scan_secrets(_table(spark, root, "documents"))
     return found.select("doc_id", "n_assign", "n_access", "n_hex", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without the lines that three or more share."""
+    kept = lines.drop_repeated_lines(_table(spark, root, "documents"), min_docs=3, min_length=20)
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document stands in benchmark items, and in how many."""
+    found = decontamination.find_benchmark(_table(spark, root, "documents"), _table(spark, root, "benchmark"), window=10)
+    ids = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(ids, 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_items").cast("long").alias("n_near_items"),
+    )
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return urls.judge_urls(_table(spark, root, "pages"), rules)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probabilities of each document's categories, by classifiers fitted to the labels."""
+    docs = _table(spark, root, "documents")
+    return toxicity.score_toxicity(docs, toxicity.fit_chain(docs, _table(spark, root, "labels"), TOXICITY_CATEGORIES))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    found = simhash.near_duplicates(_table(spark, root, "documents"), shingle=3, distance=2)
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """All documents as binary token files, and where each lies in them."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return token_files.token_index(_table(spark, root, "documents"), vocabulary, END_OF_DOCUMENT)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from railspark.session import ensure_checkpoint_dir
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def license_postings(docs: DataFrame, wordings=WORDINGS, id_col: str = "doc_id",
     vocabulary = sorted({x for w in wordings for x in w.full.split()})
     words = docs.select(
         docs[id_col].alias("id"),
-        F.regexp_extract_all(F.lower(F.coalesce(docs[text_col], F.lit(""))), F.lit(WORD), F.lit(0)).alias("words"),
+        F.array_remove(F.split(F.lower(F.coalesce(docs[text_col], F.lit(""))), BETWEEN_WORDS), "").alias("words"),
     )
     found = F.transform("words", lambda x, i: F.when(x.isin(vocabulary), F.struct(i.alias("pos"), x.alias("word"))))
     return words.select("id", F.size("words").cast("long").alias("n_words"), F.filter(found, lambda p: p.isNotNull()).alias("postings"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from railspark.operators.sequence import running_total
 from railspark.session import ensure_checkpoint_dir
 
-WORD = r"[^\x20\x09-\x0D]+"
+WHITE_SPACE = " \t\n\x0b\x0c\r"
 ROWS_PER_PIECE = 20_000
 
 
@@ -79,7 +79,8 @@ def mixing_plan(
     text are one document whose size is their sum. Other columns are not read.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    size = F.coalesce(F.regexp_count(docs[text_col], F.lit(WORD)), F.lit(0)).cast("long")
+    inner = F.btrim(docs[text_col], F.lit(WHITE_SPACE))
+    size = F.when(inner != "", F.size(F.split(inner, f"[{WHITE_SPACE}]+"))).otherwise(0).cast("long")
     sized = (
         docs.select(
             docs[id_col].alias("id"), docs[source_col].alias("source"), F.xxhash64(docs[text_col]).alias("text_hash"), size.alias("size")
