@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -68,6 +68,28 @@ def upgrade_union(old: DataFrame, current: DataFrame, table: str, from_version:
     )
 
 
+def record_upgrade(
+    spark: SparkSession, path: str, table: str, from_version: int, bookings: DataFrame, schedules: DataFrame
+) -> DataFrame:
+    """Add the versions that an upgrade of ``table`` reaches to the log under
+    ``path``: ``table_name, version, description, violations``.
+
+    Version 5 ties bookings to runs, so reaching it counts the runs that
+    bookings name but no schedule has; other versions check nothing (NULL). Returns the log.
+    """
+    orphans = check_foreign_key(bookings, "schedule_id", schedules, "schedule_id").count()
+    reached = [(table, v, d, orphans if v == 5 else None) for v, d in versions_crossed(from_version)]
+    log = spark.createDataFrame(reached, "table_name string, version int, description string, violations long")
+    log.coalesce(1).write.mode("append").json(path)
+    return spark.read.schema(log.schema).json(path)
+
+
+def check_foreign_key(rows: DataFrame, column: str, parents: DataFrame, key: str) -> DataFrame:
+    """The distinct values of ``column`` that no row of ``parents`` has as ``key``."""
+    values = rows.select(column).where(F.col(column).isNotNull()).distinct()
+    return values.join(parents.select(F.col(key).alias(column)), column, "left_anti")
+
+
 def versions_crossed(from_version: int, to_version: int = CURRENT_VERSION) -> list[tuple[int, str]]:
     """The migrations an upgrade applies, as ``(version, description)``."""
     return [(v, d) for v, d, _ in MIGRATIONS if from_version < v <= to_version]

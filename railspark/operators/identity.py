@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railspark.functions.keys import email_key, name_key, phone_key
+from railspark.operators.graph import connected_components
 from railspark.session import ensure_checkpoint_dir
 
 
@@ -41,45 +42,19 @@ def contact_edges(accounts: DataFrame, owner: str = "passenger_id") -> DataFrame
     return email.unionByName(phone).where(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(edges: DataFrame, node: str, hub: str) -> DataFrame:
-    """Components of the bipartite graph ``node - hub``: ``node, component``
-    where the component is the smallest node id in it.
-
-    Min-label propagation: each hub takes the smallest label of its nodes and
-    each node the smallest label of its hubs, until no label changes. The
-    number of rounds is the graph's diameter in hops.
-    """
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = edges.select(node, hub).distinct().checkpoint()
-    labels = e.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
-    while True:
-        hub_min = e.join(labels, node).groupBy(hub).agg(F.min("label").alias("hl"))
-        new = (
-            e.join(hub_min, hub)
-            .groupBy(node)
-            .agg(F.min("hl").alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            new.join(labels.withColumnRenamed("label", "old"), node)
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-
-
 def contact_clusters(accounts: DataFrame) -> DataFrame:
     """Passengers linked through accounts sharing an e-mail or phone, directly
-    or through a chain; clusters of two or more, with their smallest id."""
-    comp = connected_components(contact_edges(accounts), "passenger_id", "key")
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where(
-        F.col("size") >= 2
-    )
+    or through a chain; clusters of two or more, with their smallest id.
+
+    Everyone with a contact is linked to its smallest passenger only, so a
+    contact shared by many makes one edge each."""
+    edges = contact_edges(accounts)
+    first = edges.groupBy("key").agg(F.min("passenger_id").alias("first_id"))
+    links = edges.join(first, "key").select("passenger_id", "first_id")
+    comp = connected_components(links, "passenger_id", "first_id")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= 2)
     return comp.join(sizes, "component").select(
-        "passenger_id", F.col("component").alias("cluster_id"), "size"
+        F.col("node").alias("passenger_id"), F.col("component").alias("cluster_id"), "size"
     )
 
 

@@ -38,6 +38,16 @@ def append_with_ids(
     return numbered.select((F.col("_n") + F.lit(start)).cast("long").alias(key), *cols)
 
 
+def store_appended(
+    existing: DataFrame, new: DataFrame, key: str, order: Sequence[Column], piece: Column, path: str
+) -> DataFrame:
+    """Number ``new`` as :func:`append_with_ids` does, add the rows to the table
+    files under ``path``, and return the rows stored there."""
+    rows = append_with_ids(existing, new, key, order, piece).select(*[F.col(c).cast(t) for c, t in existing.dtypes])
+    rows.write.mode("append").parquet(path)
+    return existing.sparkSession.read.schema(existing.schema).parquet(path)
+
+
 def reload(
     tables: Mapping[str, DataFrame],
     replacements: Mapping[str, DataFrame],

@@ -193,25 +193,25 @@ def judge(
     """Rows to judge per table, each with ``_failed``: the broken rules and
     their values (empty when the row passes).
 
-    With ``batch`` (new rows per table), only the batch is judged: its keys
+    With ``batch`` (new rows per table), only the batch is judged; stored and new
+    rows are reduced together first, so copies of stored rows and newer versions
+    of stored bookings break no key. Its keys
     are compared with the stored and the batch rows together and its foreign
     keys with the stored and batch parents. Without it all stored rows are
     judged.
     """
-    stored = kept_rows(tables)
     if batch is None:
-        judged = stored
+        judged = kept_rows(tables)
         parents = dict(tables)
     else:
-        new = kept_rows(batch)
         parents = {n: (tables[n].unionByName(batch[n]) if n in batch else tables[n]) for n in tables}
         judged = {}
-        for n, b in new.items():
-            mark = F.lit(True).alias("_new")
-            both = b.select("*", mark).unionByName(
-                stored[n].select("*", F.lit(False).alias("_new"))
-            ) if n in stored else b.select("*", mark)
-            judged[n] = both
+        for n, b in batch.items():
+            both = b.withColumn("_new", F.lit(True))
+            if n in tables:
+                both = both.unionByName(tables[n].withColumn("_new", F.lit(False)))
+            once = both.groupBy(*b.columns).agg(F.max("_new").alias("_new"))  # a copy of a stored row counts as new
+            judged[n] = current_bookings(once) if n == "bookings" else once
     out = {}
     for n, df in judged.items():
         marked = with_failed_rules(n, df, parents)

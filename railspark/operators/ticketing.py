@@ -633,15 +633,3 @@ def notify(
         "account_id", "schedule_id", "kind", "message",
         F.lit("new").alias("status"), F.lit(at).cast("timestamp_ntz").alias("datetime"),
     )
-
-
-def run_subscriptions(bookings: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Accounts subscribed to a run: the accounts of every buyer with a
-    booking on it."""
-    buyers = current_bookings(bookings).where(
-        F.col("customer_id").isNotNull() & F.col("schedule_id").isNotNull()
-    ).select(F.col("customer_id").alias("passenger_id"), "schedule_id").distinct()
-    return buyers.join(
-        accounts.where(F.col("passenger_id").isNotNull()).select("account_id", "passenger_id"),
-        "passenger_id",
-    ).select("account_id", "schedule_id").distinct()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from railspark.operators import identity, network
+from railspark.operators import identity, ids, network
+from railspark.session import new_work_dir
 from railspark.sources.tables import read_table
 
 
@@ -30,7 +32,22 @@ def contact_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_accounts(spark: SparkSession, root: str) -> DataFrame:
-    return identity.register_accounts(read_table(spark, root, "accounts"))
+    """Decide the sign-ups and store the accepted ones as new accounts."""
+    signups = read_table(spark, root, "accounts")
+    path = new_work_dir(spark, "sign-ups")
+    identity.register_accounts(signups).write.parquet(f"{path}/decisions")
+    decided = spark.read.parquet(f"{path}/decisions")
+    store_accounts(signups, decided, f"{path}/accounts")
+    return decided
+
+
+def store_accounts(signups: DataFrame, decided: DataFrame, path: str) -> DataFrame:
+    """Append the accepted sign-ups to the accounts under ``path``, in the order
+    they came in, with ids above those of all sign-ups."""
+    accepted = signups.join(decided.where("accepted").select("account_id"), "account_id", "left_semi")
+    new = accepted.withColumnRenamed("account_id", "signup_id")
+    piece = F.floor(F.col("signup_id") / 100_000)
+    return ids.store_appended(signups, new, "account_id", [F.col("signup_id")], piece, path)
 
 
 def earliest_arrival(spark: SparkSession, root: str) -> DataFrame:

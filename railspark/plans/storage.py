@@ -4,16 +4,18 @@ folder (``spark.checkpoint.dir``) and returns its result read back."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.operators import metrics as mt
 from railspark.operators.bookings import current_bookings
-from railspark.schema import TABLES, write_order
+from railspark.schema import EMPTY_TABLES, TABLE_NAMES, TABLES, write_order
 from railspark.session import new_work_dir
-from railspark.sources import generate, layout, snapshots
+from railspark.sources import layout, snapshots
 from railspark.sources.publish import read_published, write_set
-from railspark.sources.tables import read_table, read_tables
+from railspark.sources.tables import create_table, read_table, read_tables
 
 SNAPSHOT_AT = "2025-10-01 03:00:00"
 
@@ -161,17 +163,33 @@ def upsert_current(
 MERGE_BOOKING_CHANGES_SQL = WRITE_CLUSTERED_SQL
 
 
-def generate_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Generate a synthetic table set as large as the given one and publish it.
-
-    The scale is taken from the given tickets (``bookedseats`` rows per unit
-    of scale), so the generated set grows with the data it stands in for.
-    Tables are written parents first, then the manifest.
-    """
-    per_unit = generate.TABLE_SIZES["bookedseats"]
-    n = max(1, int(read_table(spark, root, "bookedseats").count() // per_unit))
-    frames = generate.generate_tables(spark, n, seed=0, as_of=SNAPSHOT_AT[:10])
-    target = new_work_dir(spark, "generated")
-    return write_set(spark, frames, target, list(frames)).select(
-        "table_name", "write_order", F.col("rows").alias("rows_written")
-    )
+def create_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Create the 21 tables of the database, load the delivered rows, and
+    return what is stored: one row per table and column."""
+    return created_columns(spark, root, new_work_dir(spark, "database"))
+
+
+def created_columns(spark: SparkSession, root: str, target: str) -> DataFrame:
+    """Create under ``target`` every table that does not exist there yet, with
+    the rows of ``root`` if it has that table; describe all of them."""
+    described = []
+    for name in (*TABLE_NAMES, *EMPTY_TABLES):
+        stored = create_table(spark, target, name, read_table(spark, root, name) if name in TABLES else None)
+        columns = [
+            F.struct(F.lit(i).alias("position"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"))
+            for i, f in enumerate(stored.schema.fields, start=1)
+        ]
+        described.append(
+            stored.agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("table_name"), "rows", F.explode(F.array(*columns)).alias("c"))
+            .select("table_name", "c.position", "c.column_name", "c.data_type", "rows")
+        )
+    return reduce(DataFrame.unionByName, described)
+
+
+CREATE_TABLES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, {i} AS position, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+    + (f"(SELECT count(*) FROM {name})" if name in TABLES else "0") + " AS rows"
+    for name, schema in {**TABLES, **EMPTY_TABLES}.items()
+    for i, f in enumerate(schema.fields, start=1)
+)

@@ -4,9 +4,12 @@ their reference SQL (written as direct, unoptimised statements)."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from railspark.operators import ids
 from railspark.operators import ticketing as tk
 from railspark.plans.workload import CURRENT_BOOKINGS_CTE
+from railspark.session import new_work_dir
 from railspark.sources.tables import read_table
 
 
@@ -245,9 +248,21 @@ WHERE c.train_id <> r.train_id
 
 
 def allocate_seats(spark: SparkSession, root: str) -> DataFrame:
-    return tk.allocate_seats(
-        *_t(spark, root, "bookings", "bookedseats", "schedules", "carriages", "seats")
-    )
+    """Give reserved parties their seats and store these as new tickets."""
+    b, s, sch, car, st = _t(spark, root, "bookings", "bookedseats", "schedules", "carriages", "seats")
+    path = new_work_dir(spark, "allocation")
+    tk.allocate_seats(b, s, sch, car, st).write.parquet(f"{path}/given")
+    given = spark.read.parquet(f"{path}/given")
+    store_tickets(s, given, f"{path}/bookedseats")
+    return given
+
+
+def store_tickets(bookedseats: DataFrame, given: DataFrame, path: str) -> DataFrame:
+    """Append a ticket row for every seat given to the tickets under ``path``,
+    with ids above those of ``bookedseats``; who travels is not known yet."""
+    new = given.select("booking_id", F.lit(None).cast("long").alias("passenger_id"), "seat_id")
+    order = [F.col("booking_id"), F.col("seat_id")]
+    return ids.store_appended(bookedseats, new, "booked_seats_id", order, F.floor(F.col("booking_id") / 100_000), path)
 
 
 ALLOCATE_SEATS_SQL = f"""
@@ -278,25 +293,19 @@ NOTIFY_CUT = "2025-06-01 00:00:00"
 
 
 def notify_subscribers(spark: SparkSession, root: str) -> DataFrame:
-    """Notifications between the state of 2025-06-01 and now: runs that were
-    sold out then and have seats now, and runs priced only since. Fares carry
-    no time, so their serial id orders them: fares with ids up to the largest
-    id of a fare for a run departing before the cut count as known then."""
-    from pyspark.sql import functions as F
-
-    b, s, sch, car, st, pr, acc = _t(
-        spark, root, "bookings", "bookedseats", "schedules", "carriages", "seats", "prices",
-        "accounts",
+    """Notifications between the state of the cut and now, for the accounts that
+    subscribed to a run: runs that were sold out then and have seats now, and
+    runs of which the first fare was listed only since. Fares that were never
+    listed are not on sale."""
+    b, s, sch, car, st, pr, listed, subscribed = _t(
+        spark, root, "bookings", "bookedseats", "schedules", "carriages", "seats", "prices", "pricelistings", "subscriptions",
     )
     cut = F.lit(NOTIFY_CUT).cast("timestamp_ntz")
-    before_b = b.where(F.col("changed_at") < cut)
-    known = pr.join(sch.where(F.col("departure_time") < cut).select("schedule_id"), "schedule_id",
-                    "left_semi").agg(F.max("price_id")).first()[0]
-    prices_before = pr.where(F.col("price_id") <= F.lit(known if known is not None else 0))
+    on_sale = pr.join(listed.where("listed_at IS NOT NULL").groupBy("price_id").agg(F.min("listed_at").alias("listed_at")), "price_id")
     return tk.notify(
-        tk.run_free_seats(before_b, s, sch, car, st),
+        tk.run_free_seats(b.where(F.col("changed_at") < cut), s, sch, car, st),
         tk.run_free_seats(b, s, sch, car, st),
-        prices_before,
-        pr,
-        tk.run_subscriptions(b, acc),
+        on_sale.where(F.col("listed_at") < cut),
+        on_sale,
+        subscribed.dropna(subset=["account_id", "schedule_id"]),
     )

@@ -71,6 +71,40 @@ TABLES: dict[str, StructType] = {
 
 TABLE_NAMES: tuple[str, ...] = tuple(TABLES)
 
+# Tables of systems around the database.
+FEEDS: dict[str, StructType] = {
+    "pricelistings": _struct(("price_id", _L), ("listed_at", _T)),
+    "subscriptions": _struct(
+        ("subscription_id", _L), ("account_id", _L), ("schedule_id", _L), ("created_at", _T)
+    ),
+    "passengerimports": _struct(
+        ("import_id", _L), ("full_name", _S), ("date_of_birth", _D), ("gender", _S),
+        ("document_number", _S), ("age_category_id", _I),
+    ),
+}
+
+# Tables of the database that are delivered without rows.
+EMPTY_TABLES: dict[str, StructType] = {
+    "traintypes": _struct(("train_types_id", _L), ("name", _S), ("description", _S)),
+    "carriageclasses": _struct(("carriage_class_id", _L), ("name", _S), ("description", _S)),
+    "agecategories": _struct(("age_category_id", _L), ("name", _S)),
+    "paymentmethods": _struct(("payment_method_id", _L), ("name", _S), ("description", _S)),
+    "bookingstatus": _struct(("booking_status_id", _L), ("name", _S)),
+    "routes": _struct(
+        ("route_id", _L), ("from_station_id", _L), ("to_station_id", _L), ("distance", _I)
+    ),
+    "reviews": _struct(
+        ("review_id", _L), ("account_id", _L), ("train_id", _L), ("stars", _I), ("commentary", _S)
+    ),
+    "notifications": _struct(
+        ("notifications_id", _L), ("account_id", _L), ("message", _S), ("status", _S), ("datetime", _T)
+    ),
+    "travelhistory": _struct(
+        ("travel_history_id", _L), ("passenger_id", _L), ("train_id", _L), ("date", _D)
+    ),
+}
+ALL_SCHEMAS: dict[str, StructType] = {**TABLES, **FEEDS, **EMPTY_TABLES}
+
 # Foreign keys as (child table, child column, parent table); the parent key is
 # always the parent's first column.
 RELATIONS: tuple[tuple[str, str, str], ...] = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railspark.schema import TABLE_NAMES, TABLES
+from railspark.schema import ALL_SCHEMAS, TABLE_NAMES
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,7 +19,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     silently different results.
     """
     name = name.lower()
-    return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
+    return spark.read.schema(ALL_SCHEMAS[name]).parquet(table_path(root, name))
 
 
 def read_tables(
@@ -39,7 +39,7 @@ def create_table(
     twice is harmless. Returns the table as stored.
     """
     name = name.lower()
-    schema = TABLES[name]
+    schema = ALL_SCHEMAS[name]
     rows = df if df is not None else spark.createDataFrame([], schema)
     typed = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     typed.write.mode("ignore").parquet(table_path(root, name))

@@ -57,8 +57,7 @@ def ingest_samples(
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_applied(spark, target, batch_id):
             return
-        upsert_buckets(spark, batch, target, list(keys), keep_smallest)
-        mark_applied(spark, target, batch_id)
+        upsert_buckets(spark, batch, target, list(keys), keep_smallest, batch_id)
 
     return (
         agg.writeStream.outputMode("update")

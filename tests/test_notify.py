@@ -19,4 +19,5 @@ def test_notify_subscribers_runs(spark, root):
     df = plans.notify_subscribers(spark, root)
     assert df.columns == ["account_id", "schedule_id", "kind", "message", "status", "datetime"]
     rows = df.collect()
+    assert {r.kind for r in rows} >= {"first_price"}
     assert len(rows) == len({(r.account_id, r.schedule_id, r.kind) for r in rows})
