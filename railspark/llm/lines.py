@@ -4,13 +4,11 @@ Documents arrive in batches. Of each batch only the line hashes that the runs
 do not settle yet are kept (an anti-join with every run) and become a new run,
 sorted by hash. Whenever a level has ``fanout`` runs they are merged into one
 run of the next level, so n batches leave about log(n) runs to compare with.
-All runs are bucketed alike by hash: merging and comparing them shuffles only
-the new batch.
+Runs hold one short row per hash, never a text.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -56,39 +54,32 @@ class LineRuns:
     arrive in one batch only.
     """
 
-    def __init__(self, spark: SparkSession, min_docs: int = 3, fanout: int = 4, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, min_docs: int = 3, fanout: int = 4):
         self.spark, self.min_docs, self.fanout = spark, min_docs, fanout
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self.path = new_work_dir(spark, "line-runs")
         self.levels: list[list[str]] = []
 
     def add(self, hashes: DataFrame) -> None:
         """Take the ``id, key`` rows of a new batch."""
         new = hashes.groupBy("key").agg(F.count_distinct("id").alias("docs"), F.max("id").alias("keeper"))
-        for name in [name for level in self.levels for name in level]:
-            run = self.spark.table(name).where(F.col("docs") >= self.min_docs)
+        for path in [path for level in self.levels for path in level]:
+            run = self.spark.read.parquet(path).where(F.col("docs") >= self.min_docs)
             settled = (new["key"] == run["key"]) & (run["keeper"] >= new["keeper"])
             new = new.join(run, settled, "left_anti")
         self._write(new, 0)
 
     def _write(self, run: DataFrame, level: int) -> None:
-        name = f"line_run_{uuid.uuid4().hex}"
-        run.repartition(self.buckets, "key").write.bucketBy(self.buckets, "key").sortBy("key").option(
-            "path", f"{self.path}/{name}"
-        ).saveAsTable(name)
+        path = new_work_dir(self.spark, "line-run")
+        run.sortWithinPartitions("key").write.parquet(path)
         if level == len(self.levels):
             self.levels.append([])
-        self.levels[level].append(name)
+        self.levels[level].append(path)
         if len(self.levels[level]) == self.fanout:
             merged = self._merged(self.levels[level])
             self.levels[level] = []
             self._write(merged, level + 1)
 
-    def _merged(self, names: list[str]) -> DataFrame:
-        both = self.spark.table(names[0])
-        for name in names[1:]:
-            both = both.unionByName(self.spark.table(name))
-        return both.groupBy("key").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
+    def _merged(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.parquet(*paths).groupBy("key").agg(F.sum("docs").alias("docs"), F.max("keeper").alias("keeper"))
 
     def repeated(self) -> DataFrame:
         """``key, keeper`` of the lines that at least ``min_docs`` documents hold."""
