@@ -99,29 +99,43 @@ class EliasFano:
         return highs << np.uint64(self.low) | (bits << np.arange(self.low, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
+MARKS = ".,;:!?"
+LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įıĲ-ſ]+")  # letters that lower case turns into one letter
+_SAME = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SAME)}  # as byte-level models write bytes
+
+
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of up to ``most`` words.
 
-    For tokenizers that never join what white space separates, and that part a
-    letter from the punctuation mark behind it.
+    For byte-level tokenizers that lower-case, never join what white space
+    separates, and part letters from the punctuation marks behind them. Latin
+    words then go to the model directly; all others, and marks, take the whole
+    way through the tokenizer.
     """
 
-    LETTER_THEN_MARK = re.compile(r"(?<=[^\W\d_])(?=[.,;:!?])")
-
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 500_000):
         self.tokenizer, self.most, self.known = Tokenizer.from_file(path), most, {}
+        self.model = self.tokenizer.model
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as 32-bit numbers."""
-        words = self.LETTER_THEN_MARK.sub(" ", text).split()
-        known = self.known
-        if new := [w for w in dict.fromkeys(words) if w not in known]:
-            if len(known) + len(new) > self.most:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-        return b"".join([known[w] for w in words])
+        return b"".join([self.known.get(w) or self._learn(w) for w in text.split()])
+
+    def _learn(self, word: str) -> bytes:
+        if len(self.known) >= self.most:
+            self.known.clear()
+        letters = word.rstrip(MARKS)
+        if not LATIN_WORD.fullmatch(letters):
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        elif letters != word or not letters.islower():
+            parts = [letters.lower(), word[len(letters) :]]
+            self.known[word] = found = b"".join([self.known.get(p) or self._learn(p) for p in parts if p])
+            return found
+        else:
+            ids = [t.id for t in self.model.tokenize(word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS))]
+        self.known[word] = found = np.array(ids, "<u4").tobytes()
+        return found
 
 
 @cache
