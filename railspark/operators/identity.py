@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from railspark.functions.keys import email_key, name_key, phone_key
 from railspark.operators.graph import connected_components
+from railspark.operators.ids import append_with_ids
 from railspark.session import ensure_checkpoint_dir
 
 
@@ -33,6 +34,34 @@ def duplicate_passengers(passengers: DataFrame) -> DataFrame:
     )
 
 
+def match_imports(imports: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Recognise imported passenger records: ``import_id, passenger_id, outcome``.
+
+    Records with equal name keys and birth dates are one person. A record
+    without a name or birth date is ``rejected``. A person among ``passengers``
+    is ``existing``, with the smallest id stored for them. Others are ``new``
+    and get the ids after the largest stored one, in order of their first
+    import; all imports of a new person share the id.
+    """
+    ensure_checkpoint_dir(imports.sparkSession)
+    person = ["_name", "date_of_birth"]
+    keyed = imports.select("import_id", name_key("full_name").alias("_name"), "date_of_birth")
+    usable = F.coalesce(F.col("_name") != "", F.lit(False)) & F.col("date_of_birth").isNotNull()
+    known = (
+        passengers.select("passenger_id", name_key("full_name").alias("_name"), "date_of_birth")
+        .groupBy(*person)
+        .agg(F.min("passenger_id").alias("passenger_id"))
+    )
+    people = keyed.where(usable).groupBy(*person).agg(F.min("import_id").alias("first_import"))
+    people = people.join(known, person, "left").checkpoint()
+    new = append_with_ids(
+        passengers, people.where("passenger_id IS NULL"), "passenger_id", [F.col("first_import")], F.floor(F.col("first_import") / 100_000)
+    )
+    found = people.where("passenger_id IS NOT NULL").withColumn("outcome", F.lit("existing"))
+    found = found.unionByName(new.withColumn("outcome", F.lit("new"))).drop("first_import")
+    return keyed.join(found, person, "left").select("import_id", "passenger_id", F.coalesce("outcome", F.lit("rejected")).alias("outcome"))
+
+
 def contact_edges(accounts: DataFrame, owner: str = "passenger_id") -> DataFrame:
     """``owner, key`` pairs: the normalised e-mail and phone of each account,
     tagged by kind so an e-mail never equals a phone."""

@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 from railspark.functions.dates import age_years, minutes_between
 from railspark.functions.keys import is_blocked
 from railspark.operators.bookings import (
+    WHOLE_RUN_FROM,
+    WHOLE_RUN_TO,
     current_bookings,
     held_tickets,
+    leg_spans,
     tickets,
     with_leg_span,
 )
@@ -66,8 +69,17 @@ def search_trips(requests: DataFrame, stationvisit: DataFrame) -> DataFrame:
     Per request and run the earliest origin departure is used, with the
     arrival at the first destination stop after it.
     """
+    return trip_legs(requests, stationvisit).drop("leg_from", "leg_to")
+
+
+REQUEST = ["origin_station_id", "destination_station_id", "travel_date"]
+
+
+def trip_legs(requests: DataFrame, stationvisit: DataFrame) -> DataFrame:
+    """The answers of :func:`search_trips` with the ``station_order`` of both
+    stops as ``leg_from, leg_to``."""
     stops = _stops(stationvisit)
-    req = requests.select("origin_station_id", "destination_station_id", "travel_date").distinct()
+    req = requests.select(*REQUEST).distinct()
     origin = stops.where(F.col("departure_time").isNotNull()).select(
         "schedule_id",
         F.col("station_id").alias("origin_station_id"),
@@ -88,7 +100,7 @@ def search_trips(requests: DataFrame, stationvisit: DataFrame) -> DataFrame:
         & (cand["destination_station_id"] == dest["d_station_id"])
         & (dest["d_order"] > cand["o"]),
     )
-    keys = ["origin_station_id", "destination_station_id", "travel_date", "schedule_id"]
+    keys = [*REQUEST, "schedule_id"]
     # first destination stop after each boarding stop
     per_boarding = reach.groupBy(*keys, "o", "departure_time").agg(
         F.min(F.struct("d_order", "d_arrival")).alias("d")
@@ -100,6 +112,8 @@ def search_trips(requests: DataFrame, stationvisit: DataFrame) -> DataFrame:
         *keys,
         F.col("b.departure_time").alias("departure_time"),
         F.col("b.d.d_arrival").alias("arrival_time"),
+        F.col("b.o").alias("leg_from"),
+        F.col("b.d.d_order").alias("leg_to"),
     )
 
 
@@ -136,18 +150,65 @@ def run_segments(stationvisit: DataFrame) -> DataFrame:
     )
 
 
-def _clip(df: DataFrame, segs: DataFrame, lo: str, hi: str) -> DataFrame:
-    """Clip ``[lo, hi)`` to the run's segments; runs without stops get segment 0."""
-    j = df.join(segs, "schedule_id", "left")
-    s_lo = F.coalesce(F.col("seg_lo"), F.lit(0))
-    s_hi = F.coalesce(F.col("seg_hi"), F.lit(1))
-    return j.withColumn(lo, F.greatest(F.col(lo), s_lo)).withColumn(
-        hi, F.least(F.col(hi), s_hi)
-    ).drop("seg_lo", "seg_hi")
-
-
-def _segments_of(lo: str, hi: str) -> Column:
-    return F.explode(F.sequence(F.col(lo), F.col(hi) - 1))
+def free_seats_by_class(
+    legs: DataFrame,
+    bookings: DataFrame,
+    bookedseats: DataFrame,
+    schedules: DataFrame,
+    stationvisit: DataFrame,
+    carriages: DataFrame,
+    seats: DataFrame,
+) -> DataFrame:
+    """``schedule_id, leg_from, leg_to, carriage_class_id, free_seats`` for the
+    legs ``(schedule_id, leg_from, leg_to)``: bookable seats of the run's train
+    that no held ticket of the run names on an overlapping leg.
+
+    A seat with held tickets is free on a leg exactly when one of the gaps
+    between its tickets contains the leg. So legs meet the counted gaps of a
+    run, which its number of stops bounds, and never single seats or tickets:
+    free = seats of the train - seats with tickets + gaps around the leg.
+    """
+    legs = legs.select("schedule_id", "leg_from", "leg_to").distinct()
+    runs = schedules.select("schedule_id", "train_id")
+    bookable = (
+        seats.where(~is_blocked("availability")).select("seat_id", "carriage_id")
+        .join(carriages.select("carriage_id", "train_id", "carriage_class_id"), "carriage_id")
+        .drop("carriage_id")
+    )
+    capacity = bookable.groupBy("train_id", "carriage_class_id").agg(F.count(F.lit(1)).alias("n"))
+
+    asked = legs.select("schedule_id").distinct()
+    cur = current_bookings(bookings).join(asked, "schedule_id", "left_semi")
+    held = with_leg_span(held_tickets(cur, tickets(bookedseats).where(F.col("seat_id").isNotNull())), stationvisit)
+    held = (
+        held.select("schedule_id", "seat_id", "leg_from", "leg_to").distinct()
+        .join(runs, "schedule_id")
+        .join(bookable, ["seat_id", "train_id"])
+    )
+    seat = Window.partitionBy("schedule_id", "seat_id").orderBy("leg_from", "leg_to")
+    busy_until = F.max("leg_to").over(seat.rowsBetween(Window.unboundedPreceding, -1))
+    last = F.lead("leg_from").over(seat).isNull()
+    everything = F.struct(F.lit(WHOLE_RUN_FROM).alias("lo"), F.lit(WHOLE_RUN_TO).alias("hi"), F.lit(-1).alias("n"))
+    before = F.struct(F.coalesce("busy_until", F.lit(WHOLE_RUN_FROM)).alias("lo"), F.col("leg_from").alias("hi"), F.lit(1).alias("n"))
+    after = F.struct(
+        F.greatest("busy_until", "leg_to").alias("lo"), F.lit(WHOLE_RUN_TO).alias("hi"), F.lit(1).alias("n")
+    )
+    gaps = (
+        held.withColumn("busy_until", busy_until)
+        .withColumn("last", last)
+        .select(
+            "schedule_id", "carriage_class_id",
+            F.explode(F.array_compact(F.array(before, F.when(F.col("last"), after), F.when(F.col("last"), everything)))).alias("g"),
+        )
+        .select("schedule_id", "carriage_class_id", "g.*")
+        .where("lo < hi")
+        .groupBy("schedule_id", "carriage_class_id", "lo", "hi")
+        .agg(F.sum("n").alias("n"))
+    )
+    leg = ["schedule_id", "leg_from", "leg_to", "carriage_class_id"]
+    total = legs.join(runs, "schedule_id").join(capacity, "train_id").select(*leg, "n")
+    changed = legs.join(gaps, "schedule_id").where("lo <= leg_from AND leg_to <= hi").select(*leg, "n")
+    return total.unionByName(changed).groupBy(*leg).agg(F.sum("n").cast("long").alias("free_seats"))
 
 
 def free_seats_for_leg(
@@ -159,54 +220,46 @@ def free_seats_for_leg(
     seats: DataFrame,
     requests: DataFrame | None = None,
 ) -> DataFrame:
-    """Seats free on each requested leg of a run: bookable seats of the run's
-    train that no held ticket of the run occupies on any segment of the leg.
+    """Seats free on each requested leg of a run (see :func:`free_seats_by_class`).
 
     ``requests`` holds ``schedule_id, from_station_id, to_station_id``; by
     default the distinct legs of current reserved bookings.
     """
-    cur = current_bookings(bookings)
     if requests is None:
-        requests = cur.where(
+        requests = current_bookings(bookings).where(
             (F.col("status_id") == RESERVED)
             & F.col("schedule_id").isNotNull()
             & F.col("from_station_id").isNotNull()
             & F.col("to_station_id").isNotNull()
         )
-    req = requests.select("schedule_id", "from_station_id", "to_station_id").distinct()
-    segs = run_segments(stationvisit)
-    st = seat_trains(seats, carriages).where(~F.col("blocked")).select("seat_id", "train_id")
-    runs = schedules.select("schedule_id", "train_id")
-    run_seats = runs.join(st, "train_id").select("schedule_id", "seat_id")
-    capacity = run_seats.groupBy("schedule_id").agg(F.count(F.lit(1)).alias("capacity"))
-
-    held = held_tickets(cur, tickets(bookedseats).where(F.col("seat_id").isNotNull()))
-    held = _clip(with_leg_span(held, stationvisit), segs, "leg_from", "leg_to")
-    occupied = (
-        held.select("schedule_id", "seat_id", _segments_of("leg_from", "leg_to").alias("k"))
-        .join(run_seats, ["schedule_id", "seat_id"], "left_semi")
-        .distinct()
-    )
-    req_segs = _clip(with_leg_span(req, stationvisit), segs, "leg_from", "leg_to").select(
-        "schedule_id", "from_station_id", "to_station_id",
-        _segments_of("leg_from", "leg_to").alias("k"),
-    )
-    taken = (
-        req_segs.join(occupied, ["schedule_id", "k"])
-        .groupBy("schedule_id", "from_station_id", "to_station_id")
-        .agg(F.count_distinct("seat_id").alias("taken"))
+    req = leg_spans(requests, stationvisit)
+    free = free_seats_by_class(req, bookings, bookedseats, schedules, stationvisit, carriages, seats)
+    per_leg = free.groupBy("schedule_id", "leg_from", "leg_to").agg(F.sum("free_seats").alias("free_seats"))
+    return req.join(per_leg, ["schedule_id", "leg_from", "leg_to"], "left").select(
+        "schedule_id", "from_station_id", "to_station_id", F.coalesce("free_seats", F.lit(0)).cast("long").alias("free_seats")
     )
+
+
+def offer_trips(
+    requests: DataFrame,
+    bookings: DataFrame,
+    bookedseats: DataFrame,
+    schedules: DataFrame,
+    stationvisit: DataFrame,
+    carriages: DataFrame,
+    seats: DataFrame,
+    prices: DataFrame,
+) -> DataFrame:
+    """Runs answering each request (see :func:`search_trips`) that still have
+    seats: free seats and adult fare per carriage class. Sold-out classes give
+    no row; a class without a fare has price NULL."""
+    trips = trip_legs(requests, stationvisit).select(*REQUEST, "schedule_id", "leg_from", "leg_to")
+    free = free_seats_by_class(trips, bookings, bookedseats, schedules, stationvisit, carriages, seats).where("free_seats > 0")
+    adult = latest_prices(prices.where(F.col("age_category_id") == ADULT)).drop("age_category_id")
     return (
-        req.join(capacity, "schedule_id", "left")
-        .join(taken, ["schedule_id", "from_station_id", "to_station_id"], "left")
-        .select(
-            "schedule_id",
-            "from_station_id",
-            "to_station_id",
-            (F.coalesce("capacity", F.lit(0)) - F.coalesce("taken", F.lit(0)))
-            .cast("long")
-            .alias("free_seats"),
-        )
+        trips.join(free, ["schedule_id", "leg_from", "leg_to"])
+        .join(adult, ["schedule_id", "carriage_class_id"], "left")
+        .select(*REQUEST, "schedule_id", "carriage_class_id", "free_seats", "price")
     )
 
 
@@ -342,6 +395,9 @@ def age_category(years: Column) -> Column:
     )
 
 
+ADULT = 1
+
+
 def latest_prices(prices: DataFrame) -> DataFrame:
     """One fare per (run, class, category): the revision with the highest price_id."""
     return (
@@ -367,13 +423,20 @@ def quote_fares(
     """Price every ticket by its run, its seat's carriage class and the
     passenger's age category (stored, or from age at departure)."""
     cur = current_bookings(bookings).select("booking_id", "schedule_id")
+    priced = with_fares(tickets(bookedseats).join(cur, "booking_id", "left"), seats, carriages, passengers, schedules, prices)
+    return priced.select("booked_seats_id", "schedule_id", "carriage_class_id", "age_category_id", "price")
+
+
+def with_fares(
+    run_tickets: DataFrame, seats: DataFrame, carriages: DataFrame, passengers: DataFrame, schedules: DataFrame, prices: DataFrame
+) -> DataFrame:
+    """Add ``carriage_class_id, age_category_id, price`` to tickets that carry
+    their ``schedule_id``."""
     seat_class = seats.select("seat_id", "carriage_id").join(
         carriages.select("carriage_id", "carriage_class_id"), "carriage_id"
     ).drop("carriage_id")
     t = (
-        tickets(bookedseats)
-        .join(cur, "booking_id", "left")
-        .join(seat_class, "seat_id", "left")
+        run_tickets.join(seat_class, "seat_id", "left")
         .join(
             passengers.select("passenger_id", "date_of_birth", F.col("age_category_id").alias("stored")),
             "passenger_id",
@@ -385,7 +448,38 @@ def quote_fares(
     t = t.withColumn("age_category_id", F.coalesce(F.col("stored"), age_category(years)))
     return t.join(
         latest_prices(prices), ["schedule_id", "carriage_class_id", "age_category_id"], "left"
-    ).select("booked_seats_id", "schedule_id", "carriage_class_id", "age_category_id", "price")
+    ).drop("date_of_birth", "stored", "departure_time")
+
+
+def reconcile_payments(
+    payments: DataFrame,
+    bookings: DataFrame,
+    bookedseats: DataFrame,
+    seats: DataFrame,
+    carriages: DataFrame,
+    passengers: DataFrame,
+    schedules: DataFrame,
+    prices: DataFrame,
+) -> DataFrame:
+    """Money taken by each payment against the fares of the tickets it pays for.
+
+    One row per payment that a current paid booking names. A payment shared by
+    several bookings is compared once, with all their tickets. ``difference``
+    is amount minus fares; it is NULL if the amount or any fare is unknown.
+    """
+    paid = current_bookings(bookings).where((F.col("status_id") == PAID) & F.col("payment_id").isNotNull())
+    paid = paid.select("booking_id", "payment_id", "schedule_id")
+    priced = with_fares(tickets(bookedseats).join(paid, "booking_id"), seats, carriages, passengers, schedules, prices)
+    due = priced.groupBy("payment_id").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(F.col("price").isNull()).alias("unpriced"),
+        F.sum(F.col("price").cast("long")).alias("fares"),
+    )
+    named = paid.groupBy("payment_id").agg(F.count(F.lit(1)).alias("bookings"))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("tickets", "unpriced", "fares")]
+    rows = payments.select("payment_id", "amount").join(named, "payment_id").join(due, "payment_id", "left")
+    rows = rows.select("payment_id", "bookings", *counts, "amount")
+    return rows.withColumn("difference", F.when(F.col("unpriced") == 0, F.col("amount") - F.col("fares")))
 
 
 def audit_operations(

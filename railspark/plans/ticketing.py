@@ -132,6 +132,43 @@ FROM req q
 """
 
 
+def offer_trips(spark: SparkSession, root: str) -> DataFrame:
+    """What the service can offer for every trip that bookings asked for."""
+    tables = _t(spark, root, "bookings", "bookedseats", "schedules", "stationvisit", "carriages", "seats", "prices")
+    return tk.offer_trips(tk.trip_requests(tables[0], tables[2]), *tables)
+
+
+OFFER_TRIPS_SQL = f"""
+WITH {LEG_SPAN_CTE},
+req AS (
+  SELECT DISTINCT b.from_station_id AS f, b.to_station_id AS t, CAST(s.departure_time AS DATE) AS travel_date
+  FROM cur b JOIN schedules s USING (schedule_id)
+  WHERE b.from_station_id IS NOT NULL AND b.to_station_id IS NOT NULL AND s.departure_time IS NOT NULL
+), trip AS (
+  SELECT r.f, r.t, r.travel_date, o.schedule_id, o.station_order AS a, min(d.station_order) AS b
+  FROM req r JOIN stationvisit o ON o.station_id = r.f AND CAST(o.departure_time AS DATE) = r.travel_date
+  JOIN stationvisit d ON d.schedule_id = o.schedule_id AND d.station_id = r.t AND d.station_order > o.station_order
+  GROUP BY r.f, r.t, r.travel_date, o.schedule_id, o.station_order, o.departure_time
+  QUALIFY row_number() OVER (PARTITION BY r.f, r.t, r.travel_date, o.schedule_id
+                             ORDER BY o.departure_time, o.station_order) = 1
+), leg AS (
+  SELECT DISTINCT schedule_id, a, b FROM trip
+), free AS (
+  SELECT l.schedule_id, l.a, l.b, c.carriage_class_id, count(*) AS free_seats
+  FROM leg l JOIN schedules r USING (schedule_id) JOIN carriages c USING (train_id) JOIN seats x USING (carriage_id)
+  WHERE NOT coalesce(lower(trim(x.availability)) = 'blocked', false)
+    AND NOT EXISTS (SELECT 1 FROM held h WHERE h.schedule_id = l.schedule_id AND h.seat_id = x.seat_id
+                    AND l.a < h.d AND h.c < l.b)
+  GROUP BY ALL
+), fare AS (
+  SELECT * FROM prices WHERE age_category_id = 1
+  QUALIFY row_number() OVER (PARTITION BY schedule_id, carriage_class_id ORDER BY price_id DESC) = 1
+)
+SELECT f AS origin_station_id, t AS destination_station_id, travel_date, schedule_id, free.carriage_class_id, free_seats, price
+FROM trip JOIN free USING (schedule_id, a, b) LEFT JOIN fare USING (schedule_id, carriage_class_id)
+"""
+
+
 def leg_peak_load(spark: SparkSession, root: str) -> DataFrame:
     return tk.leg_peak_load(*_t(spark, root, "schedules", "stationvisit", "bookings", "bookedseats"))
 
@@ -223,6 +260,28 @@ FROM t LEFT JOIN pr USING (schedule_id, carriage_class_id, age_category_id)
 """
 
 
+def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+    return tk.reconcile_payments(
+        *_t(spark, root, "payments", "bookings", "bookedseats", "seats", "carriages", "passengers", "schedules", "prices")
+    )
+
+
+RECONCILE_PAYMENTS_SQL = f"""
+WITH fares AS ({QUOTE_FARES_SQL}), {CURRENT_BOOKINGS_CTE},
+paid AS (
+  SELECT booking_id, payment_id FROM cur WHERE status_id = 1
+), t AS (
+  SELECT payment_id, count(*) AS tickets, count(*) - count(price) AS unpriced, coalesce(sum(price), 0)::BIGINT AS fares
+  FROM paid JOIN (SELECT DISTINCT * FROM bookedseats) USING (booking_id) JOIN fares USING (booked_seats_id)
+  GROUP BY payment_id
+), n AS (SELECT payment_id, count(*) AS bookings FROM paid GROUP BY payment_id)
+SELECT payment_id, bookings, coalesce(tickets, 0) AS tickets, coalesce(unpriced, 0) AS unpriced,
+  coalesce(fares, 0) AS fares, amount,
+  CASE WHEN coalesce(unpriced, 0) = 0 THEN amount - coalesce(fares, 0) END AS difference
+FROM payments JOIN n USING (payment_id) LEFT JOIN t USING (payment_id)
+"""
+
+
 def audit_operations(spark: SparkSession, root: str) -> DataFrame:
     return tk.audit_operations(
         *_t(spark, root, "schedules", "bookings", "bookedseats", "seats", "carriages")

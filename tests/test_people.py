@@ -3,7 +3,8 @@ import re
 
 from railspark.operators import identity
 from railspark.plans import people as plans
-from tests.compare import assert_same_rows
+from railspark.schema import FEEDS, TABLES
+from tests.compare import assert_same_rows, duck
 
 
 def test_duplicate_passengers(spark, root, con):
@@ -21,6 +22,31 @@ def test_duplicate_passengers_made_up(spark):
     assert got == {(1, 1, 3), (2, 1, 3), (3, 1, 3)}
 
 
+def test_import_passengers(spark, root, con):
+    assert assert_same_rows(plans.import_passengers(spark, root), con, plans.IMPORT_PASSENGERS_SQL) > 0
+
+
+def test_import_passengers_odd_rows(spark, odd_root):
+    assert_same_rows(plans.import_passengers(spark, odd_root), duck(odd_root), plans.IMPORT_PASSENGERS_SQL)
+
+
+def test_second_import_adds_nobody(spark, tmp_path):
+    # made-up records: 7 is stored, 1 and 3 are one new person, 4 and 5 cannot be used
+    born = dt.date(1990, 5, 1)
+    stored, path = str(tmp_path / "passengers"), str(tmp_path)
+    spark.createDataFrame([(7, "Анна  Ким", born, "f", "1", 1)], TABLES["passengers"]).write.parquet(stored)
+    imports = spark.createDataFrame(
+        [(1, "Max Lee", born, "m", "first", 1), (2, " анна ким", born, "f", "2", 1), (3, "MAX  LEE", born, "m", "second", 1),
+         (4, " ", born, None, None, None), (5, "Max Lee", None, None, None, None)], FEEDS["passengerimports"])
+    first = {tuple(r) for r in plans.store_imports(imports, stored, f"{path}/first").collect()}
+    assert first == {(1, 8, "new"), (2, 7, "existing"), (3, 8, "new"), (4, None, "rejected"), (5, None, "rejected")}
+    again = {tuple(r) for r in plans.store_imports(imports, stored, f"{path}/again").collect()}
+    assert again == {(i, p, o.replace("new", "existing")) for i, p, o in first}
+    rows = spark.read.parquet(stored)
+    assert {(r.passenger_id, r.document_number) for r in rows.collect()} == {(7, "1"), (8, "first")} and rows.count() == 2
+    assert spark.read.parquet(f"{path}/first/rejected").count() == 2
+
+
 def test_stations_within_changes(spark, root, con):
     assert assert_same_rows(plans.stations_within_changes(spark, root), con,
                             plans.STATIONS_WITHIN_CHANGES_SQL) > 0

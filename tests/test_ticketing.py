@@ -7,10 +7,12 @@ CASES = [
     ("timetable", plans.TIMETABLE_SQL),
     ("search_trips", plans.SEARCH_TRIPS_SQL),
     ("free_seats_for_leg", plans.FREE_SEATS_FOR_LEG_SQL),
+    ("offer_trips", plans.OFFER_TRIPS_SQL),
     ("leg_peak_load", plans.LEG_PEAK_LOAD_SQL),
     ("double_bookings", plans.DOUBLE_BOOKINGS_SQL),
     ("train_composition", plans.TRAIN_COMPOSITION_SQL),
     ("quote_fares", plans.QUOTE_FARES_SQL),
+    ("reconcile_payments", plans.RECONCILE_PAYMENTS_SQL),
     ("audit_operations", plans.AUDIT_OPERATIONS_SQL),
     ("allocate_seats", plans.ALLOCATE_SEATS_SQL),
 ]
