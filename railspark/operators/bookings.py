@@ -32,6 +32,23 @@ def current_bookings(bookings: DataFrame) -> DataFrame:
     return bookings.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def booking_spans(versions: DataFrame) -> DataFrame:
+    """Number the versions of every booking and say until when each is valid.
+
+    ``versions`` holds the columns of a booking and ``valid_from``; rows equal
+    in ``booking_id`` and ``valid_from`` are copies. Adds ``version`` (from 1)
+    and ``valid_to``, the start of the next version (NULL for the last). The
+    spans of a booking have no gap and no overlap, whatever order rows came in.
+    """
+    w = Window.partitionBy("booking_id").orderBy("valid_from")
+    return (
+        versions.drop("version", "valid_to")
+        .dropDuplicates(["booking_id", "valid_from"])
+        .withColumn("version", F.row_number().over(w))
+        .withColumn("valid_to", F.lead("valid_from").over(w))
+    )
+
+
 def bookings_touching(bookings: DataFrame, cond: Column) -> DataFrame:
     """Current state of the bookings that have at least one version meeting
     ``cond``.

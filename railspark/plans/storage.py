@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railspark.operators import metrics as mt
-from railspark.operators.bookings import current_bookings
+from railspark.operators.bookings import booking_spans, current_bookings
+from railspark.operators.routes import ENDS, routes_of, run_ends
 from railspark.schema import EMPTY_TABLES, TABLE_NAMES, TABLES, write_order
 from railspark.session import new_work_dir
 from railspark.sources import layout, snapshots
-from railspark.sources.publish import read_published, write_set
+from railspark.sources.publish import write_set
 from railspark.sources.tables import create_table, read_table, read_tables
+from railspark.streaming.sinks import read_buckets, upsert_buckets
 
 SNAPSHOT_AT = "2025-10-01 03:00:00"
 
@@ -138,31 +140,91 @@ def to_samples(spark: SparkSession, root: str) -> DataFrame:
 def merge_booking_changes(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the booking feed into a stored current-bookings table, twice;
     the second run leaves the table as the first wrote it."""
-    feed = read_table(spark, root, "bookings")
-    base = new_work_dir(spark, "current")
-    first = upsert_current(spark, None, feed, f"{base}/v1")
-    second = upsert_current(spark, first, feed, f"{base}/v2")
-    return second
+    feed, target = read_table(spark, root, "bookings"), new_work_dir(spark, "current")
+    for run in range(2):
+        upsert_current(spark, feed, target, run)
+    return read_buckets(spark, target).select(*feed.columns)
 
 
-def upsert_current(
-    spark: SparkSession, stored: DataFrame | None, changes: DataFrame, target: str
-) -> DataFrame:
-    """Write the current bookings after applying ``changes`` to ``stored`` as
-    a new published version at ``target`` and return it read back.
+def upsert_current(spark: SparkSession, changes: DataFrame, target: str, run: int, buckets: int = 64) -> None:
+    """Apply ``changes`` to the current bookings stored at ``target``.
 
     The latest ``changed_at`` wins per booking, so an older change never
-    replaces a stored row and re-applying a batch changes nothing.
+    replaces a stored row and re-applying a batch changes nothing. Only the
+    buckets of the changed bookings are written. ``run`` grows with each call.
     """
-    rows = changes if stored is None else stored.unionByName(changes)
-    write_set(spark, {"bookings": current_bookings(rows).select(*TABLES["bookings"].fieldNames())},
-              target)
-    return read_published(spark, target, "bookings")
+    upsert_buckets(spark, changes, target, ["booking_id"], current_bookings, run, buckets)
 
 
 MERGE_BOOKING_CHANGES_SQL = WRITE_CLUSTERED_SQL
 
 
+def booking_history(spark: SparkSession, root: str) -> DataFrame:
+    """Store from when until when each state of each booking was valid."""
+    target = new_work_dir(spark, "booking-history")
+    add_to_history(spark, read_table(spark, root, "bookings"), target, 0)
+    return read_history(spark, target)
+
+
+def add_to_history(spark: SparkSession, changes: DataFrame, target: str, run: int, buckets: int = 64) -> None:
+    """Add booking changes to the history stored at ``target``.
+
+    A late change splits the stored span that it falls into; changes already
+    stored have no effect. Only the buckets of the changed bookings are
+    written. ``run`` grows with each call.
+    """
+    versions = changes.withColumnRenamed("changed_at", "valid_from").select(
+        *HISTORY_STATE, F.lit(0).alias("version"), "valid_from", F.lit(None).cast("timestamp_ntz").alias("valid_to")
+    )
+    upsert_buckets(spark, versions, target, ["booking_id"], booking_spans, run, buckets)
+
+
+def read_history(spark: SparkSession, target: str) -> DataFrame:
+    return read_buckets(spark, target).select(*HISTORY_STATE, "version", "valid_from", "valid_to")
+
+
+HISTORY_STATE = [c for c in TABLES["bookings"].fieldNames() if c != "changed_at"]
+
+BOOKING_HISTORY_SQL = f"""
+SELECT {", ".join(HISTORY_STATE)}, row_number() OVER w AS version, changed_at AS valid_from, lead(changed_at) OVER w AS valid_to
+FROM (SELECT * FROM bookings QUALIFY row_number() OVER (PARTITION BY booking_id, changed_at) = 1)
+WINDOW w AS (PARTITION BY booking_id ORDER BY changed_at)
+"""
+
+
+def rebuild_routes(spark: SparkSession, root: str) -> DataFrame:
+    """Write the routes table and the runs with their new route, and return
+    every run with its route and its end stations."""
+    schedules, stops = (read_table(spark, root, n) for n in ("schedules", "stationvisit"))
+    target = new_work_dir(spark, "routes")
+    ends = run_ends(schedules, stops)
+    create_table(spark, target, "routes", routes_of(ends))
+    routes = read_table(spark, target, "routes")
+    on_route = ends.join(routes, ENDS).select("schedule_id", "route_id")
+    create_table(spark, target, "schedules", schedules.drop("route_id").join(on_route, "schedule_id", "left"))
+    runs = read_table(spark, target, "schedules").select("schedule_id", "route_id")
+    return runs.join(routes, "route_id", "left").select("schedule_id", "route_id", *ENDS)
+
+
+REBUILD_ROUTES_SQL = """
+WITH s AS (
+  SELECT schedule_id, station_id, station_order,
+    row_number() OVER (PARTITION BY schedule_id ORDER BY station_order, station_visit_id) AS i,
+    row_number() OVER (PARTITION BY schedule_id ORDER BY station_order DESC, station_visit_id) AS j
+  FROM stationvisit WHERE station_order IS NOT NULL
+), e AS (
+  SELECT r.schedule_id, a.station_id AS f, b.station_id AS t
+  FROM schedules r JOIN s a ON a.schedule_id = r.schedule_id AND a.i = 1
+  JOIN s b ON b.schedule_id = r.schedule_id AND b.j = 1
+  WHERE a.station_order <> b.station_order AND a.station_id IS NOT NULL AND b.station_id IS NOT NULL
+), n AS (
+  SELECT f, t, row_number() OVER (ORDER BY f, t) AS route_id FROM (SELECT DISTINCT f, t FROM e)
+)
+SELECT r.schedule_id, n.route_id, n.f AS from_station_id, n.t AS to_station_id
+FROM schedules r LEFT JOIN e USING (schedule_id) LEFT JOIN n USING (f, t)
+"""
+
+
 def create_tables(spark: SparkSession, root: str) -> DataFrame:
     """Create the 21 tables of the database, load the delivered rows, and
     return what is stored: one row per table and column."""

@@ -25,47 +25,34 @@ def write_clustered(
 ) -> dict[str, str]:
     """Write current bookings, tickets, runs and accounts for their lookups.
 
-    - bookings: files range-clustered by ``booking_id`` (co-located with
-      tickets), sorted by ``schedule_id`` inside each file, bloom filter on
-      ``customer_id``;
-    - bookedseats: range-clustered and sorted by ``booking_id``, bloom filter
-      on ``seat_id``;
-    - schedules: partitioned by departure year, sorted by ``train_id`` and
-      ``departure_time``;
+    - bookings: range-clustered by ``booking_id``, sorted by ``schedule_id``
+      inside each file;
+    - bookedseats: range-clustered and sorted by ``booking_id``;
+    - schedules: partitioned by departure year, and inside a year
+      range-clustered by ``train_id`` and ``departure_time``;
     - accounts: range-clustered and sorted by ``passenger_id``.
 
-    Returns the path of each written table.
+    Lookups by ``schedule_id``, ``customer_id`` and ``seat_id`` cut across the
+    clusters; bloom filters on these columns let them skip all files without
+    a match. Returns the path of each written table.
     """
-    paths = {n: f"{target.rstrip('/')}/{n}" for n in ("bookings", "bookedseats", "schedules", "accounts")}
-    b = tables["bookings"]
-    n = _files(spark)
-    (
-        b.repartitionByRange(n, "booking_id")
-        .sortWithinPartitions("schedule_id", "booking_id")
-        .write.option("parquet.bloom.filter.enabled#customer_id", "true")
-        .parquet(paths["bookings"])
-    )
-    (
-        tables["bookedseats"]
-        .repartitionByRange(n, "booking_id")
-        .sortWithinPartitions("booking_id", "booked_seats_id")
-        .write.option("parquet.bloom.filter.enabled#seat_id", "true")
-        .parquet(paths["bookedseats"])
-    )
-    (
-        tables["schedules"]
-        .withColumn("departure_year", F.year("departure_time"))
-        .repartition("departure_year")
-        .sortWithinPartitions("train_id", "departure_time")
-        .write.partitionBy("departure_year")
-        .parquet(paths["schedules"])
-    )
-    (
-        tables["accounts"]
-        .repartitionByRange(n, "passenger_id")
-        .sortWithinPartitions("passenger_id")
-        .write.parquet(paths["accounts"])
-    )
+    year = ["departure_year", "train_id", "departure_time"]
+    runs = tables["schedules"].withColumn("departure_year", F.year("departure_time"))
+    layouts = {
+        "bookings": (tables["bookings"], ["booking_id"], ["schedule_id", "booking_id"], ["schedule_id", "customer_id"], []),
+        "bookedseats": (tables["bookedseats"], ["booking_id"], ["booking_id", "booked_seats_id"], ["seat_id"], []),
+        "schedules": (runs, year, year, [], ["departure_year"]),
+        "accounts": (tables["accounts"], ["passenger_id"], ["passenger_id"], [], []),
+    }
+    paths = {name: f"{target.rstrip('/')}/{name}" for name in layouts}
+    for name, (rows, cluster, sort, bloom, folders) in layouts.items():
+        filters = {f"parquet.bloom.filter.enabled#{c}": "true" for c in bloom}
+        (
+            rows.repartitionByRange(_files(spark), *cluster)
+            .sortWithinPartitions(*sort)
+            .write.options(**filters, **{"parquet.bloom.filter.adaptive.enabled": "true"})
+            .parquet(paths[name], partitionBy=folders or None)
+        )
     return paths
 
 

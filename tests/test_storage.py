@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from railspark.plans import storage as plans
 from railspark.schema import write_order
-from railspark.sources import publish, snapshots
+from railspark.sources import layout, publish, snapshots
 from tests.compare import assert_same_rows, spark_rows, sql_rows
 
 CASES = [
@@ -13,6 +13,8 @@ CASES = [
     ("retain_latest_snapshots", plans.RETAIN_LATEST_SNAPSHOTS_SQL),
     ("write_clustered", plans.WRITE_CLUSTERED_SQL),
     ("merge_booking_changes", plans.MERGE_BOOKING_CHANGES_SQL),
+    ("booking_history", plans.BOOKING_HISTORY_SQL),
+    ("rebuild_routes", plans.REBUILD_ROUTES_SQL),
 ]
 
 
@@ -81,16 +83,39 @@ def test_expired_partitions_stay_when_a_kept_one_is_short(spark, tmp_path):
     assert spark.read.parquet(path).count() == 2
 
 
-def test_clustered_layout_skips_files(spark, root):
-    from railspark.session import new_work_dir
-    from railspark.sources import layout
-    from railspark.sources.tables import read_tables
-
-    tables = read_tables(spark, root, ["bookings", "bookedseats", "schedules", "accounts"])
-    paths = layout.write_clustered(spark, tables, new_work_dir(spark, "clustered-test"))
-    plan = spark.read.parquet(paths["schedules"]).where(F.col("departure_year") == 2025)
-    text = plan._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in text and "departure_year" in text
-    q = spark.read.parquet(paths["bookings"]).where(F.col("schedule_id") == 30)
-    assert "PushedFilters: [IsNotNull(schedule_id), EqualTo(schedule_id,30)]" in \
-        q._jdf.queryExecution().executedPlan().toString()
+def rows_scanned(df):
+    df.collect()
+    scan = df._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().get("numOutputRows").get().value()
+
+
+def test_clustered_layout_skips_files(spark, tmp_path):
+    # made-up rows: run and buyer numbers cut across the order of the bookings
+    n = 20_000
+    ids = spark.range(n)
+    bookings = ids.select(
+        F.col("id").alias("booking_id"), (F.col("id") * 7919 % n).alias("schedule_id"), (F.col("id") * 104729 % n).alias("customer_id"))
+    seats = ids.select(F.col("id").alias("booked_seats_id"), F.col("id").alias("booking_id"), (F.col("id") * 7919 % n).alias("seat_id"))
+    runs = ids.select(
+        F.col("id").alias("schedule_id"), (F.col("id") % 100).alias("train_id"),
+        F.timestamp_add("HOUR", F.col("id").cast("int"), F.lit("2024-01-01").cast("timestamp_ntz")).alias("departure_time"))
+    accounts = ids.select(F.col("id").alias("account_id"), (F.col("id") * 7919 % n).alias("passenger_id"))
+    tables = {"bookings": bookings, "bookedseats": seats, "schedules": runs, "accounts": accounts}
+    paths = layout.write_clustered(spark, tables, str(tmp_path))
+    lookups = [
+        ("bookings", "schedule_id", 30), ("bookings", "customer_id", 30), ("bookedseats", "booking_id", 30),
+        ("bookedseats", "seat_id", 30), ("schedules", "train_id", 30), ("accounts", "passenger_id", 30),
+    ]
+    for name, column, value in lookups:
+        found = spark.read.parquet(paths[name]).where(F.col(column) == value)
+        assert found.count() == tables[name].where(F.col(column) == value).count() > 0
+        assert rows_scanned(found) < n / 2, (name, column)
+    assert rows_scanned(layout.departures_in_year(paths["schedules"], spark, 2025)) == 365 * 24
+
+
+def test_history_takes_late_and_repeated_changes(spark, root, con, tmp_path):
+    feed = spark.read.parquet(f"{root}/bookings.parquet")
+    late = F.pmod(F.xxhash64("booking_id", "changed_at"), F.lit(3)) == 0
+    for run, part in enumerate([feed.where(~late), feed.where(late), feed.where("booking_id % 10 = 0")]):
+        plans.add_to_history(spark, part, str(tmp_path), run, buckets=8)
+    assert_same_rows(plans.read_history(spark, str(tmp_path)), con, plans.BOOKING_HISTORY_SQL)
