@@ -254,36 +254,14 @@ def purchase_history(
     amount and the sorted distinct travellers.
 
     The per-buyer order is numbered with :func:`row_number_within`, so a buyer
-    with a huge share of all bookings is spread over many tasks.
+    with a huge share of all bookings is spread over many tasks; names, amounts
+    and travellers join the numbered rows.
     """
-    cur = current_bookings(bookings).where(F.col("customer_id").isNotNull())
-    travellers = (
-        tickets(bookedseats)
-        .where(F.col("passenger_id").isNotNull())
-        .groupBy("booking_id")
-        .agg(F.sort_array(F.collect_set("passenger_id")).alias("travellers"))
-    )
-    names = stations.select("station_id", "name")
-    enriched = (
-        cur.join(travellers, "booking_id", "left")
-        .join(
-            names.withColumnRenamed("station_id", "from_station_id").withColumnRenamed(
-                "name", "from_station"
-            ),
-            "from_station_id",
-            "left",
-        )
-        .join(
-            names.withColumnRenamed("station_id", "to_station_id").withColumnRenamed(
-                "name", "to_station"
-            ),
-            "to_station_id",
-            "left",
-        )
-        .join(payments.select("payment_id", "amount"), "payment_id", "left")
+    cur = current_bookings(bookings).where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "booking_id", "booking_date", "status_id", "payment_id", "from_station_id", "to_station_id"
     )
     ranked = row_number_within(
-        enriched,
+        cur,
         ["customer_id"],
         [F.col("booking_date").desc_nulls_last(), F.col("booking_id").desc()],
         # month of the booking, NULL dates last: cuts a busy buyer into pieces
@@ -291,6 +269,16 @@ def purchase_history(
         piece_descending=True,
         out="rank",
     )
+    travellers = (
+        tickets(bookedseats)
+        .where(F.col("passenger_id").isNotNull())
+        .groupBy("booking_id")
+        .agg(F.sort_array(F.collect_set("passenger_id")).alias("travellers"))
+    )
+    for end in ("from_station", "to_station"):
+        names = stations.select(F.col("station_id").alias(f"{end}_id"), F.col("name").alias(end))
+        ranked = ranked.join(names, f"{end}_id", "left")
+    ranked = ranked.join(payments.select("payment_id", "amount"), "payment_id", "left").join(travellers, "booking_id", "left")
     return ranked.select(
         "customer_id",
         F.col("rank").cast("int").alias("rank"),

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType
 
 from railspark.operators import metrics as mt
 from railspark.operators.bookings import booking_spans, current_bookings
@@ -17,6 +18,7 @@ from railspark.session import new_work_dir
 from railspark.sources import layout, snapshots
 from railspark.sources.publish import write_set
 from railspark.sources.tables import create_table, read_table, read_tables
+from railspark.streaming.bookings import read_current
 from railspark.streaming.sinks import read_buckets, upsert_buckets
 
 SNAPSHOT_AT = "2025-10-01 03:00:00"
@@ -143,7 +145,7 @@ def merge_booking_changes(spark: SparkSession, root: str) -> DataFrame:
     feed, target = read_table(spark, root, "bookings"), new_work_dir(spark, "current")
     for run in range(2):
         upsert_current(spark, feed, target, run)
-    return read_buckets(spark, target).select(*feed.columns)
+    return read_current(spark, target)
 
 
 def upsert_current(spark: SparkSession, changes: DataFrame, target: str, run: int, buckets: int = 64) -> None:
@@ -180,10 +182,16 @@ def add_to_history(spark: SparkSession, changes: DataFrame, target: str, run: in
 
 
 def read_history(spark: SparkSession, target: str) -> DataFrame:
-    return read_buckets(spark, target).select(*HISTORY_STATE, "version", "valid_from", "valid_to")
+    stored = read_buckets(spark, target)
+    columns = [*HISTORY_STATE, "version", "valid_from", "valid_to"]
+    return spark.createDataFrame([], HISTORY_SCHEMA) if stored is None else stored.select(*columns)
 
 
 HISTORY_STATE = [c for c in TABLES["bookings"].fieldNames() if c != "changed_at"]
+HISTORY_SCHEMA = StructType([
+    *[TABLES["bookings"][c] for c in HISTORY_STATE],
+    StructField("version", IntegerType()), StructField("valid_from", TimestampNTZType()), StructField("valid_to", TimestampNTZType()),
+])
 
 BOOKING_HISTORY_SQL = f"""
 SELECT {", ".join(HISTORY_STATE)}, row_number() OVER w AS version, changed_at AS valid_from, lead(changed_at) OVER w AS valid_to

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from railspark.plans import storage as plans
-from railspark.schema import write_order
+from railspark.schema import TABLES, write_order
 from railspark.sources import layout, publish, snapshots
 from tests.compare import assert_same_rows, spark_rows, sql_rows
 
@@ -119,3 +119,8 @@ def test_history_takes_late_and_repeated_changes(spark, root, con, tmp_path):
     for run, part in enumerate([feed.where(~late), feed.where(late), feed.where("booking_id % 10 = 0")]):
         plans.add_to_history(spark, part, str(tmp_path), run, buckets=8)
     assert_same_rows(plans.read_history(spark, str(tmp_path)), con, plans.BOOKING_HISTORY_SQL)
+
+
+def test_history_of_no_changes_is_empty(spark, tmp_path):
+    plans.add_to_history(spark, spark.createDataFrame([], TABLES["bookings"]), str(tmp_path), 0)
+    assert plans.read_history(spark, str(tmp_path)).isEmpty()
