@@ -1,9 +1,8 @@
 """Reachability over the timetable: earliest arrival and fewest runs.
 
 Both are round-based searches (one round per ride) over DataFrames. A round
-joins the stations reached so far to the stops of runs, keeps per run only
-the earliest stop where it can be boarded, and relaxes every later stop of
-that run. State is checkpointed each round, and the search stops when a
+joins the stations reached so far to the stops where runs can be boarded, and
+relaxes the later stops of those runs. State is checkpointed each round, and the search stops when a
 round improves nothing.
 """
 
@@ -35,57 +34,56 @@ def earliest_arrival(
     """Earliest time each station can be reached from ``origin`` after
     ``start``, changing trains freely, and the fewest rides reaching it then.
 
-    Round k holds, per station, the earliest arrival using at most k rides.
     A ride boards a run at a stop departing no earlier than the station was
-    reached (and no earlier than ``start``) and leaves at any later stop
-    arriving by ``start + horizon``. A station's answer is its final time,
-    with the first round that reached that time as its number of rides.
+    reached (and no earlier than ``start``) and leaves at any later stop whose
+    arrival is not before that departure, by ``start + horizon``. Round k
+    holds, per station, the earliest arrival using at most k rides. A station's
+    answer is its final time, with the first round that reached that time as
+    its number of rides.
+
+    Only rides inside the horizon are kept for the rounds, however long the
+    stop history is.
     """
     spark = stationvisit.sparkSession
     ensure_checkpoint_dir(spark)
     t0 = F.lit(start).cast("timestamp_ntz")
     limit = add_micros(t0, F.lit(horizon_hours * 3600 * 1_000_000))
     stops = _stops(stationvisit)
-    board = stops.where(F.col("departure_time").isNotNull() & (F.col("departure_time") >= t0)).select(
-        "schedule_id", "station_id", F.col("station_order").alias("o"), "departure_time"
-    ).checkpoint()
-    alight = stops.where(F.col("arrival_time").isNotNull() & (F.col("arrival_time") <= limit)).select(
-        F.col("schedule_id"), F.col("station_id").alias("to_station"),
-        F.col("station_order").alias("d"), "arrival_time",
-    ).checkpoint()
+    board = stops.where(F.col("departure_time").between(t0, limit)).select(
+        "schedule_id", F.col("station_id").alias("at_station"), F.col("station_order").alias("o"), "departure_time"
+    )
+    alight = stops.where(F.col("arrival_time").between(t0, limit)).select(
+        "schedule_id", "station_id", F.col("station_order").alias("d"), "arrival_time"
+    )
+    rides = (
+        board.join(alight, "schedule_id")
+        .where("o < d AND departure_time <= arrival_time")
+        .groupBy("at_station", "departure_time", "station_id")
+        .agg(F.min("arrival_time").alias("arrival_time"))
+        .checkpoint()
+    )
     best = spark.range(1).select(
         F.lit(origin).cast("long").alias("station_id"), t0.alias("arrival"), F.lit(0).alias("rides")
     ).checkpoint()
     k = 0
     while True:
         k += 1
-        boarded = (
-            board.join(best.select("station_id", F.col("arrival").alias("at")), "station_id")
-            .where(F.col("departure_time") >= F.col("at"))
-            .groupBy("schedule_id")
-            .agg(F.min("o").alias("o"))
-        )
         reached = (
-            boarded.join(alight, "schedule_id")
-            .where(F.col("d") > F.col("o"))
-            .groupBy("to_station")
+            rides.join(best.select(F.col("station_id").alias("at_station"), F.col("arrival").alias("at")), "at_station")
+            .where(F.col("departure_time") >= F.col("at"))
+            .groupBy("station_id")
             .agg(F.min("arrival_time").alias("cand"))
-            .withColumnRenamed("to_station", "station_id")
         )
+        better = F.col("arrival").isNull() | (F.col("cand") < F.col("arrival"))
         merged = best.join(reached, "station_id", "full_outer").select(
             "station_id",
-            F.when(F.col("arrival").isNull() | (F.col("cand") < F.col("arrival")), F.col("cand"))
-            .otherwise(F.col("arrival"))
-            .alias("arrival"),
-            F.when(F.col("arrival").isNull() | (F.col("cand") < F.col("arrival")), F.lit(k))
-            .otherwise(F.col("rides"))
-            .alias("rides"),
-            (F.col("arrival").isNull() | (F.col("cand") < F.col("arrival"))).alias("_improved"),
+            F.when(better, F.col("cand")).otherwise(F.col("arrival")).alias("arrival"),
+            F.when(better, F.lit(k)).otherwise(F.col("rides")).alias("rides"),
+            better.alias("_improved"),
         ).checkpoint()
-        improved = merged.where(F.col("_improved")).limit(1).count()
         best = merged.drop("_improved")
-        if improved == 0:
-            return best.select("station_id", "arrival", F.col("rides").cast("int").alias("rides"))
+        if merged.where("_improved").isEmpty():
+            return best
 
 
 def stations_within_changes(

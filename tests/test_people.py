@@ -166,16 +166,13 @@ def test_earliest_arrival_brute_force(spark):
         k += 1
         cand = {}
         for run in runs.values():
-            board = [s.station_order for s in run if s.departure_time is not None
-                     and s.departure_time >= start and s.station_id in best
-                     and s.departure_time >= best[s.station_id]]
-            if not board:
-                continue
-            o = min(board)
+            board = [s for s in run if s.departure_time is not None and s.station_id in best
+                     and s.departure_time >= max(start, best[s.station_id])]
             for s in run:
-                if s.station_order > o and s.arrival_time is not None and s.arrival_time <= limit:
-                    if s.station_id not in cand or s.arrival_time < cand[s.station_id]:
-                        cand[s.station_id] = s.arrival_time
+                if s.arrival_time is None or s.arrival_time > limit:
+                    continue
+                if any(b.station_order < s.station_order and b.departure_time <= s.arrival_time for b in board):
+                    cand[s.station_id] = min(s.arrival_time, cand.get(s.station_id, s.arrival_time))
         changed = False
         for st, t in cand.items():
             if st not in best or t < best[st]:
