@@ -101,6 +101,8 @@ class EliasFano:
 
 MARKS = ".,;:!?"
 LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-įıĲ-ſ]+")  # letters that lower case turns into one letter
+SEPARATORS = "\x1c\x1d\x1e\x1f"  # white space to str.split, characters with ids of their own to tokenizers
+PARTED_WORD = re.compile(r"[\S\x1c-\x1f]+")
 _SAME = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _SAME)}  # as byte-level models write bytes
 
@@ -120,7 +122,8 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as 32-bit numbers."""
-        return b"".join([self.known.get(w) or self._learn(w) for w in text.split()])
+        words = PARTED_WORD.findall(text) if any(c in text for c in SEPARATORS) else text.split()
+        return b"".join([self.known.get(w) or self._learn(w) for w in words])
 
     def _learn(self, word: str) -> bytes:
         if len(self.known) >= self.most:
