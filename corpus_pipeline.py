@@ -34,13 +34,13 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as often as the weights of their sources ask for, up to twice."""
-    return mixing.mix(docs, weights=(3, 1, 2), budget_share=1.5, max_epochs=2)
+    return mixing.mix(docs, weights=(3, 1, 2), budget_share=1.5, max_epochs=2, time_col="mix_time")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document of the mix lies in the token files."""
+    """Where each document of the mix lies in the token files, which keep the order of the mix."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return token_files.token_index(docs, vocabulary, END_OF_DOCUMENT)
+    return token_files.token_index(docs, vocabulary, END_OF_DOCUMENT, order_by=["mix_time"])
 
 
 STAGES = [

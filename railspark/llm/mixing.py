@@ -114,9 +114,11 @@ def mixing_plan(
     )
 
 
-def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", time_col: str | None = None, **options) -> DataFrame:
     """The mixed documents themselves, sorted by virtual finish time, with the
-    columns of ``docs``; a document taken twice comes twice. See :func:`mixing_plan`."""
+    columns of ``docs``; a document taken twice comes twice. ``time_col`` names
+    a further column for that time, so that the order outlives storage. See
+    :func:`mixing_plan`."""
     plan = mixing_plan(docs, id_col=id_col, text_col=text_col, source_col=source_col, **options).where("copies > 0").select(
         F.col(id_col).alias("_mix_id"), F.col(source_col).alias("_mix_source"), F.col("text_hash").alias("_mix_text"),
         F.transform(F.sequence(F.lit(0), F.col("copies") - 1), lambda e: F.col("finish") + e * F.col("spacing")).alias("_mix_times"),
@@ -127,8 +129,5 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         & docs[source_col].eqNullSafe(plan["_mix_source"])
         & (F.xxhash64(docs[text_col]) == plan["_mix_text"]),
     )
-    return (
-        taken.select(*[docs[c] for c in docs.columns], F.explode("_mix_times").alias("_mix_time"))
-        .sort("_mix_time")
-        .drop("_mix_time")
-    )
+    timed = taken.select(*[docs[c] for c in docs.columns], F.explode("_mix_times").alias("_mix_time")).sort("_mix_time")
+    return timed.withColumnRenamed("_mix_time", time_col) if time_col else timed.drop("_mix_time")

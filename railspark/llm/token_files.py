@@ -1,10 +1,12 @@
 """Binary files of token ids, with Elias-Fano encoded document boundaries.
 
-A file holds the documents of one range of ids, in ascending order::
+A file holds the documents of one range of ids, in ascending order, or one
+stretch of another order that was asked for::
 
     token ids, 2 or 4 bytes each, one document after the other
     boundaries   where each document ends, Elias-Fano
-    document ids less the smallest, Elias-Fano
+    document ids less the smallest, Elias-Fano; in another order than by id,
+                 8 bytes each, and one bit each that tells whether there is an id
     footer       FOOTER: lengths, counts and the smallest id
 
 Files are written by the tasks that encode, wherever the shared folder lies,
@@ -18,7 +20,7 @@ import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 
@@ -33,7 +35,7 @@ from tokenizers import Tokenizer
 from railspark.session import new_work_dir
 
 FOOTER = "<4sIQQQQQq"  # mark, bytes of an id, ids, documents, documents without id, bytes of both lists, smallest id
-MARK = b"TOKS"
+MARK, MARK_ORDERED = b"TOKS", b"TOKO"  # by id, in another order
 LIST = "<QQB7x"  # values, largest value, low bits
 SAMPLE = 256
 
@@ -152,13 +154,15 @@ def _open(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def write_token_files(
-    docs: DataFrame, tokenizer: str, end_id: int | None = None, id_bytes: int = 2, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer: str, end_id: int | None = None, id_bytes: int = 2, id_col: str = "doc_id", text_col: str = "text",
+    order_by: Sequence[str] = (),
 ) -> DataFrame:
     """Encode all texts, write the files, and return their list: ``number, file, documents, ids``.
 
     The documents of file ``number`` come before those of the next. Each
-    document ends with ``end_id`` if given. Rows with equal ids are sorted by
-    text, rows without an id come first. ``id_bytes`` is 2 for vocabularies of
+    document ends with ``end_id`` if given. Documents are sorted by the columns
+    ``order_by``, if any, then by id; rows with equal ids are sorted by text,
+    rows without an id come first. ``id_bytes`` is 2 for vocabularies of
     up to 65,536 ids, else 4. NULL texts count as empty.
     """
     spark = docs.sparkSession
@@ -168,7 +172,7 @@ def write_token_files(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(tokenizer)
         number, name = TaskContext.get().partitionId(), f"{folder}/{uuid.uuid4().hex}.tok"
-        lengths, ids, missing = [], [], 0
+        lengths, ids = [], []
         store, path = _open(name)
         store.create_dir(path.rpartition("/")[0], recursive=True)
         with store.open_output_stream(path) as out:
@@ -177,20 +181,28 @@ def write_token_files(
                     found = np.frombuffer(encoder.encode(text.as_py() or "") + end, "<u4")
                     out.write(found.astype(f"<u{id_bytes}").tobytes())
                     lengths.append(len(found))
-                missing += batch.column("id").null_count
-                ids.append(batch.column("id").drop_null().to_numpy().astype(np.int64))
-            own = np.concatenate([*ids, np.zeros(0, np.int64)])
-            first = int(own[0]) if len(own) else 0
-            total = int(sum(lengths))
+                ids.append(batch.column("id"))
+            named = pa.chunked_array(ids, pa.int64())
+            total, missing, first = int(sum(lengths)), named.null_count, 0
             ends = EliasFano.encode(np.cumsum(lengths, dtype=np.uint64)).to_bytes()
-            names = EliasFano.encode((own.view(np.uint64) - np.int64(first).view(np.uint64))).to_bytes()
-            out.write(ends + names + struct.pack(FOOTER, MARK, id_bytes, total, len(lengths), missing, len(ends), len(names), first))
+            if order_by:
+                valid = named.is_valid().to_numpy()
+                names = named.fill_null(0).to_numpy().astype("<i8").tobytes() + np.packbits(valid).tobytes()
+            else:
+                own = named.drop_null().to_numpy()
+                first = int(own[0]) if len(own) else 0
+                names = EliasFano.encode((own.view(np.uint64) - np.int64(first).view(np.uint64))).to_bytes()
+            mark = MARK_ORDERED if order_by else MARK
+            out.write(ends + names + struct.pack(FOOTER, mark, id_bytes, total, len(lengths), missing, len(ends), len(names), first))
         yield pa.RecordBatch.from_pylist([{"number": number, "file": name, "documents": len(lengths), "ids": total}])
 
-    rows = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
+    keys = [f"key{i}" for i in range(len(order_by))]
+    rows = docs.select(
+        docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"), *[docs[c].alias(k) for c, k in zip(order_by, keys, strict=True)]
+    )
     listed = f"{folder}/files"
-    order = [F.col("id"), F.xxhash64("text")]
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [*map(F.col, keys), F.col("id"), F.xxhash64("text")]
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("id", "text")
     ranged.mapInArrow(write, "number long, file string, documents long, ids long").write.parquet(listed)
     return spark.read.parquet(listed)
 
@@ -217,12 +229,16 @@ def read_token_files(files: DataFrame, id_col: str = "doc_id", block: int = 1 <<
 def _documents(f: pa.NativeFile, before: int, block: int) -> Iterator[pa.RecordBatch]:
     footer = struct.calcsize(FOOTER)
     mark, width, total, n, missing, ends_size, names_size, first = struct.unpack(FOOTER, f.read_at(footer, f.size() - footer))
-    if mark != MARK:
+    if mark not in (MARK, MARK_ORDERED):
         raise ValueError("not a token file")
     lists = f.read_at(ends_size + names_size, total * width)
     ends = np.concatenate([[0], EliasFano.from_bytes(lists[:ends_size]).values().astype(np.int64)])
-    names = (EliasFano.from_bytes(lists[ends_size:]).values() + np.int64(first).view(np.uint64)).view(np.int64)
-    names = pa.concat_arrays([pa.nulls(missing, pa.int64()), pa.array(names)])
+    if mark == MARK_ORDERED:
+        valid = np.unpackbits(np.frombuffer(lists, np.uint8, offset=ends_size + 8 * n))[:n].astype(bool)
+        names = pa.array(np.frombuffer(lists, "<i8", n, ends_size), mask=~valid)
+    else:
+        names = (EliasFano.from_bytes(lists[ends_size:]).values() + np.int64(first).view(np.uint64)).view(np.int64)
+        names = pa.concat_arrays([pa.nulls(missing, pa.int64()), pa.array(names)])
     at = 0
     while at < n:
         to = max(at + 1, int(np.searchsorted(ends, ends[at] + block, "right")) - 1)
