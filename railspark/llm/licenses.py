@@ -40,10 +40,17 @@ WORDINGS = (
     Wording("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0", base=True),
     Wording("gpl-3", "gnu general public license version 3", "this work is licensed under the gnu general public license version 3"),
     Wording("gpl-2", "gnu general public license version 2", "this work is licensed under the gnu general public license version 2"),
+    Wording("gpl-3", "gnu general public license as published by the free software foundation either version 3", "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license"),
+    Wording("gpl-2", "gnu general public license as published by the free software foundation either version 2", "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license"),
+    Wording("gpl-3", "gnu general public license as published by the free software foundation version 3", "under the terms of the gnu general public license as published by the free software foundation version 3 of the license"),
+    Wording("gpl-2", "gnu general public license as published by the free software foundation version 2", "under the terms of the gnu general public license as published by the free software foundation version 2 of the license"),
+    Wording("gpl-3", "gnu general public license v3", "licensed under the gnu general public license v3 0"),
+    Wording("gpl-2", "gnu general public license v2", "licensed under the gnu general public license v2 0"),
     Wording("mpl-2", "mozilla public license v 2 0", "subject to the terms of the mozilla public license v 2 0"),
     Wording("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
     Wording("mit", "permission is hereby granted free of charge to any person obtaining a copy", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
     Wording("bsd", "redistribution and use in source and binary forms", "redistribution and use in source and binary forms with or without modification are permitted"),
+    Wording("all-rights-reserved", "all rights reserved", "all rights reserved"),
 )
 
 
