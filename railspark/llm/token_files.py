@@ -20,6 +20,7 @@ import re
 import struct
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
@@ -83,21 +84,31 @@ class EliasFano:
         cut = (n * low + 7) // 8
         return cls._of(n, largest, low, rest[:cut], rest[cut:])
 
-    def select(self, i: int) -> int:
-        """Value number ``i``, from 0."""
+    def _position(self, i: int) -> int:
+        """Where set bit number ``i`` stands in the unary part."""
         byte, seen = (int(x) for x in self.samples[:, i // SAMPLE])
         while seen + int(self.highs[byte]).bit_count() <= i:
             seen += int(self.highs[byte]).bit_count()
             byte += 1
-        position = 8 * byte + int(np.flatnonzero(np.unpackbits(self.highs[byte : byte + 1]))[i - seen])
+        return 8 * byte + int(np.flatnonzero(np.unpackbits(self.highs[byte : byte + 1]))[i - seen])
+
+    def select(self, i: int) -> int:
+        """Value number ``i``, from 0."""
         first = i * self.low
         bits = np.unpackbits(self.lows[first // 8 : (first + self.low + 7) // 8])[first % 8 :][: self.low]
-        return (position - i) << self.low | sum(int(b) << k for k, b in enumerate(bits))
-
-    def values(self) -> np.ndarray:
-        """The whole list."""
-        highs = np.flatnonzero(np.unpackbits(self.highs)).astype(np.uint64)[: self.n] - np.arange(self.n, dtype=np.uint64)
-        bits = np.unpackbits(self.lows)[: self.n * self.low].reshape(self.n, self.low).astype(np.uint64)
+        return (self._position(i) - i) << self.low | sum(int(b) << k for k, b in enumerate(bits))
+
+    def values(self, first: int = 0, last: int | None = None) -> np.ndarray:
+        """The values from number ``first`` to before ``last``; only their part of the list is decoded."""
+        last = self.n if last is None else last
+        if first >= last:
+            return np.zeros(0, np.uint64)
+        start, end = self._position(first), self._position(last - 1)
+        ones = np.flatnonzero(np.unpackbits(self.highs[start // 8 : end // 8 + 1])[start % 8 :])[: last - first] + start
+        highs = (ones - np.arange(first, last)).astype(np.uint64)
+        cut = first * self.low
+        bits = np.unpackbits(self.lows[cut // 8 : (last * self.low + 7) // 8])[cut % 8 :][: (last - first) * self.low]
+        bits = bits.reshape(last - first, self.low).astype(np.uint64)
         return highs << np.uint64(self.low) | (bits << np.arange(self.low, dtype=np.uint64)).sum(axis=1, dtype=np.uint64)
 
 
@@ -232,22 +243,26 @@ def _documents(f: pa.NativeFile, before: int, block: int) -> Iterator[pa.RecordB
     if mark not in (MARK, MARK_ORDERED):
         raise ValueError("not a token file")
     lists = f.read_at(ends_size + names_size, total * width)
-    ends = np.concatenate([[0], EliasFano.from_bytes(lists[:ends_size]).values().astype(np.int64)])
-    if mark == MARK_ORDERED:
-        valid = np.unpackbits(np.frombuffer(lists, np.uint8, offset=ends_size + 8 * n))[:n].astype(bool)
-        names = pa.array(np.frombuffer(lists, "<i8", n, ends_size), mask=~valid)
-    else:
-        names = (EliasFano.from_bytes(lists[ends_size:]).values() + np.int64(first).view(np.uint64)).view(np.int64)
-        names = pa.concat_arrays([pa.nulls(missing, pa.int64()), pa.array(names)])
-    at = 0
+    ends = EliasFano.from_bytes(lists[:ends_size])
+    listed = EliasFano.from_bytes(lists[ends_size:]) if mark == MARK else None
+
+    def names(at: int, to: int) -> pa.Array:
+        if listed is None:
+            valid = np.unpackbits(np.frombuffer(lists, np.uint8, offset=ends_size + 8 * n)[at // 8 : (to + 7) // 8])[at % 8 :][: to - at]
+            return pa.array(np.frombuffer(lists, "<i8", to - at, ends_size + 8 * at), mask=valid == 0)
+        known = listed.values(max(at - missing, 0), max(to - missing, 0)) + np.int64(first).view(np.uint64)
+        return pa.concat_arrays([pa.nulls(to - at - len(known), pa.int64()), pa.array(known.view(np.int64))])
+
+    at = start = 0
     while at < n:
-        to = max(at + 1, int(np.searchsorted(ends, ends[at] + block, "right")) - 1)
-        ids = np.frombuffer(f.read_at(int(ends[to] - ends[at]) * width, int(ends[at]) * width), f"<u{width}").astype("<u4")
-        cuts = ends[at : to + 1] - ends[at]
+        most = range(min(n, at + block))
+        to = max(at + 1, bisect_right(most, start + block, lo=at, key=ends.select))
+        cuts = np.concatenate([[0], ends.values(at, to).astype(np.int64) - start])
+        ids = np.frombuffer(f.read_at(int(cuts[-1]) * width, start * width), f"<u{width}").astype("<u4")
         sums = [zlib.crc32(ids[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
-        columns = [names[at:to], pa.array(before + ends[at:to]), pa.array(np.diff(cuts)), pa.array(sums, pa.int64())]
+        columns = [names(at, to), pa.array(before + start + cuts[:-1]), pa.array(np.diff(cuts)), pa.array(sums, pa.int64())]
         yield pa.RecordBatch.from_arrays(columns, ["id", "start", "n_tokens", "ids_crc32"])
-        at = to
+        at, start = to, start + int(cuts[-1])
 
 
 def token_index(docs: DataFrame, tokenizer: str, end_id: int | None = None, **options) -> DataFrame:
