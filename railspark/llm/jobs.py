@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railspark.llm import decontamination, exact_dedup, licenses, lines, mixing, secrets, simhash, token_files, toxicity, urls
+from railspark.llm import decontamination, exact_dedup, licenses, lines, mixing, phrases, quality, secrets, simhash, token_files, toxicity, urls
 
 
 # The last one is what makes a document rejected.
@@ -90,3 +90,13 @@ def token_offsets(spark: SparkSession, root: str) -> DataFrame:
     """All documents as binary token files, and where each lies in them."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_files.token_index(_table(spark, root, "documents"), vocabulary, END_OF_DOCUMENT)
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words stand together more often than by chance."""
+    return phrases.mine_phrases(_table(spark, root, "documents"), least=100, top=2000)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Measures of each document, and whether quality rules keep it and its source."""
+    return quality.judge_quality(_table(spark, root, "documents"))

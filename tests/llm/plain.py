@@ -134,3 +134,69 @@ def judge(url, rules):
         host = lower(host)
     fit = [(len(h + p), h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
     return (host, path, *(max(fit)[1:] if fit else (None, None)))
+
+
+NEXT = {("-", "s"): "s", ("-", "u"): "u", ("s", "u"): "u", ("u", "a"): "a", ("a", "u"): "u"}
+
+
+def turn_faults(turns):
+    """``(role, text, fault)`` of turns ``(number, role, text)``, in order."""
+    rows, seen = [], set()
+    digest = lambda text: hashlib.sha256(text.encode()).digest()
+    for _, role, text in sorted(turns, key=lambda t: (t[0] is not None, t[0] or 0, t[1], digest(t[2]))):
+        left = text.rstrip(SPACE)
+        rows.append((role, text, "blank" if not left else "duplicate" if (role, text) in seen else "truncated" if left[-1] not in ".!?" else ""))
+        seen.add((role, text))
+    return rows
+
+
+def repairs(rows, state="-", inserted=0):
+    """All repairs of turns ``(role, text, fault)`` with at most two inserted
+    turns in a row, as ``(cost, audit, repaired turns)``."""
+    if not rows and state in "-a":
+        yield 0, "", ()
+    if rows:
+        (role, text, fault), rest = rows[0], rows[1:]
+        ways = [("D", 2, state, ())]
+        if fault not in ("blank", "duplicate"):
+            more = 5 * (fault == "truncated")
+            ways += [("K", more, NEXT.get((state, role[:1])), ((role, text),))]
+            ways += [("R", 1 + more, NEXT.get((state, new[0])), ((new, text),)) for new in ("user", "assistant")]
+        for letter, cost, after, turn in ways:
+            if after:
+                yield from ((cost + c, letter + a, turn + t) for c, a, t in repairs(rest, after))
+    if inserted < 2:
+        for new in ("user", "assistant"):
+            if after := NEXT.get((state, new[0])):
+                yield from ((5 + c, "I" + a, ((new, ""), *t)) for c, a, t in repairs(rows, after, inserted + 1))
+
+
+def collocations(docs, least, top):
+    """``(lang, rank, phrase, a, l, r, n, score)`` for ``(lang, text)``."""
+    counts = defaultdict(lambda: defaultdict(int))
+    for lang, text in docs:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lower(text)):
+            own = re.findall(r"[^\x20\x09]+", piece)
+            for size in range(1, 6):
+                for i in range(len(own) - size + 1):
+                    counts[lang or "und"][tuple(own[i : i + size])] += 1
+    out = []
+    for lang, f in counts.items():
+        n = sum(v for k, v in f.items() if len(k) == 1)
+        often = {k: v for k, v in f.items() if len(k) > 1 and v >= least}
+        inside = {k[i:j] for k, v in often.items() for i in range(len(k)) for j in range(i + 2, len(k) + 1) if j - i < len(k) and v >= f[k[i:j]]}
+        rows = []
+        for k in often.keys() - inside:
+            score, cut = min((1000 * f[k] * n // (f[k[:i]] * f[k[i:]]), i) for i in range(1, len(k)))
+            rows.append((-score, -f[k], " ".join(k).encode(), f[k[:cut]], f[k[cut:]]))
+        out += [(lang, i, p.decode(), -a, left, right, n, -s) for i, (s, a, p, left, right) in enumerate(sorted(rows)[:top], 1)]
+    return sorted(out)
+
+
+def measures(text):
+    """Words, their code points, signs of markup, repeated lines, words in repeated runs of three."""
+    own = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    runs = [tuple(own[i : i + 3]) for i in range(len(own) - 2)]
+    repeated = {p for i, run in enumerate(runs) if runs.count(run) > 1 for p in range(i, i + 3)}
+    lines = [x for x in (text or "").split("\n") if x.strip(SPACE)]
+    return len(own), sum(map(len, own)), len(re.findall(r"[#*$%&|<>]", text or "")), len(lines) - len(set(lines)), len(repeated)
