@@ -12,7 +12,7 @@ Main path: DataFrame functions only.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -107,44 +107,54 @@ def candidates(docs: DataFrame, rules: Sequence[Rule], id_col: str, text_col: st
     )
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once. An expression named inside a
+    lambda would be worked out again for every element."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _running(lengths: Column) -> Column:
     """The sum of all earlier elements, for each element.
 
-    Sums are formed per block of 256 first, so that a text with very many
-    matches does not take the square of their number.
+    Sums are formed per block first, so that a text with very many matches does
+    not take the square of their number.
     """
-    block = 256
+    block = 128
 
     def total(array: Column) -> Column:
         return F.aggregate(array, F.lit(0).cast("long"), lambda a, x: a + x)
 
-    n = F.size(lengths)
-    blocks = F.transform(F.sequence(F.lit(0), F.floor((n - 1) / block).cast("int")), lambda b: total(F.slice(lengths, b * block + 1, block)))
-    before = F.transform(blocks, lambda _, b: total(F.slice(blocks, 1, b)))
-    return F.transform(
-        lengths,
-        lambda _, i: F.get(before, F.floor(i / block).cast("int"))
-        + total(F.slice(lengths, (F.floor(i / block) * block + 1).cast("int"), i % block)),
-    )
+    def each(before: Column) -> Column:
+        return F.transform(
+            lengths,
+            lambda _, i: F.get(before, F.floor(i / block).cast("int"))
+            + total(F.slice(lengths, (F.floor(i / block) * block + 1).cast("int"), i % block)),
+        )
+
+    numbers = F.sequence(F.lit(0), F.floor((F.size(lengths) - 1) / block).cast("int"))
+    blocks = F.transform(numbers, lambda b: total(F.slice(lengths, b * block + 1, block)))
+    return _with(blocks, lambda sums: _with(F.transform(sums, lambda _, b: total(F.slice(sums, 1, b))), each))
 
 
 def _spans(text: Column, rule: Rule, number: int) -> Column:
-    """``struct(start, kind_no, end)`` of every match of ``rule``, in code points."""
-    pattern = F.lit(rule.pattern)
-    gaps = F.transform(F.split(text, rule.pattern, -1), lambda g: F.length(g))
-    matches = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), lambda m: F.length(m))
-    lengths = matches if not rule.group else F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), lambda m: F.length(m))
-    parts = F.arrays_zip(
-        _running(F.transform(F.arrays_zip(gaps.alias("g"), matches.alias("m")), lambda z: z["g"] + F.coalesce(z["m"], F.lit(0)))).alias("before"),
-        gaps.alias("gap"), matches.alias("match"), lengths.alias("kept"),
-    )
-    spans = F.transform(
-        F.filter(parts, lambda p: p["match"].isNotNull() & (p["kept"] >= rule.least)),
-        lambda p: F.struct(
-            (p["before"] + p["gap"]).alias("start"), F.lit(number).alias("kind"), (p["before"] + p["gap"] + p["match"]).alias("end")
-        ),
-    )
-    return spans
+    """``struct(start, kind, end)`` of every match of ``rule``, in code points."""
+
+    def lengths(group: int) -> Column:
+        return F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(group)), lambda m: F.length(m).cast("long"))
+
+    def placed(parts: Column) -> Column:
+        both = F.transform(parts, lambda p: p["gap"] + F.coalesce(p["match"], F.lit(0)))
+        zipped = _with(both, lambda sums: F.arrays_zip(_running(sums).alias("before"), parts.alias("part")))
+        return F.transform(
+            F.filter(zipped, lambda z: z["part"]["kept"] >= rule.least),
+            lambda z: F.struct(
+                (z["before"] + z["part"]["gap"]).alias("start"), F.lit(number).alias("kind"),
+                (z["before"] + z["part"]["gap"] + z["part"]["match"]).alias("end"),
+            ),
+        )
+
+    gaps = F.transform(F.split(text, rule.pattern, -1), lambda g: F.length(g).cast("long"))
+    return _with(F.arrays_zip(gaps.alias("gap"), lengths(0).alias("match"), lengths(rule.group).alias("kept")), placed)
 
 
 def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -158,7 +168,10 @@ def scan_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES, id_col: str = "
     Other columns are not read.
     """
     indexed = [r for r in rules if trigram_query(r.pattern)]
-    may = candidates(docs, indexed, id_col, text_col).withColumnRenamed("id", "may_id")
+    # Stored, so that the planner knows its size and, while it is small, leaves the texts where they are.
+    path = new_work_dir(docs.sparkSession, "secret-candidates")
+    candidates(docs, indexed, id_col, text_col).withColumnRenamed("id", "may_id").write.parquet(path)
+    may = docs.sparkSession.read.parquet(path)
     texts = docs.select(docs[id_col].alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     joined = texts.join(may, texts["id"].eqNullSafe(may["may_id"]), "left")
     none = F.array().cast("array<struct<start:bigint,kind:int,end:bigint>>")
