@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railspark.operators import ids
+from railspark.operators import ids, seating
 from railspark.operators import ticketing as tk
 from railspark.plans.workload import CURRENT_BOOKINGS_CTE
 from railspark.session import new_work_dir
@@ -368,3 +368,15 @@ def notify_subscribers(spark: SparkSession, root: str) -> DataFrame:
         on_sale,
         subscribed.dropna(subset=["account_id", "schedule_id"]),
     )
+
+
+def reseat_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Give every held ticket a seat for its leg and store the result, with the
+    parties that found none in a table of their own."""
+    bookings, bookedseats, *rest = _t(spark, root, "bookings", "bookedseats", "schedules", "stationvisit", "carriages", "seats")
+    base = new_work_dir(spark, "reseated")
+    held = tk.held_tickets(tk.current_bookings(bookings), tk.tickets(bookedseats))
+    seating.reseat(held, *rest).write.parquet(f"{base}/tickets")
+    stored = spark.read.parquet(f"{base}/tickets")
+    stored.where("NOT seated").groupBy("schedule_id", "booking_id").agg(F.count(F.lit(1)).alias("tickets")).write.parquet(f"{base}/left_out")
+    return stored.drop("booking_id")
