@@ -13,9 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from railspark.functions.dates import month_start
+from railspark.functions.dates import micros_between, month_start
 from railspark.functions.keys import is_blocked
-from railspark.operators.bookings import current_bookings, is_holding, tickets
+from railspark.operators.bookings import booking_spans, current_bookings, is_holding, tickets
 from railspark.operators.sequence import row_number_within
 from railspark.schema import CANCELLED, EXPIRED, PAID, REFUNDED, RESERVED
 
@@ -365,3 +365,31 @@ def run_load_factor(
         "load",
         F.when(F.col("capacity") > 0, F.col("held") / F.col("capacity")),
     )
+
+
+def booking_pace(bookings: DataFrame, bookedseats: DataFrame, schedules: DataFrame, trains: DataFrame, days: int = 90) -> DataFrame:
+    """``type_id, days_before, runs, held, per_run``: tickets held on the runs of
+    each train type, 0 to ``days`` days before departure.
+
+    A version of a booking holds its tickets from its own moment to the next
+    version's. That is a span of days before departure, of which only the ends are
+    counted (+ and -); sums along the days then give the tickets held.
+    """
+    versions = booking_spans(bookings.select("booking_id", "schedule_id", "status_id", F.col("changed_at").alias("valid_from")))
+    sold = tickets(bookedseats).groupBy("booking_id").agg(F.count(F.lit(1)).alias("tickets"))
+    runs = schedules.where("departure_time IS NOT NULL").select("schedule_id", "train_id", "departure_time")
+    runs = runs.join(trains.select("train_id", "type_id"), "train_id", "left").select("schedule_id", "departure_time", "type_id")
+    day = 86_400_000_000
+    first = F.floor(micros_between("valid_from", "departure_time") / day)  # the most days before departure
+    last = F.coalesce(F.floor(micros_between("valid_to", "departure_time") / day) + 1, F.lit(0))
+    held = versions.where(is_holding()).join(sold, "booking_id").join(runs, "schedule_id").select(
+        "type_id", "tickets", F.least(first, F.lit(days)).alias("first"), F.greatest(last, F.lit(0)).alias("last")
+    ).where(F.col("last") <= F.col("first"))
+    ends = F.array(F.struct(F.col("last").alias("day"), F.col("tickets").alias("step")), F.struct((F.col("first") + 1).alias("day"), (-F.col("tickets")).alias("step")))
+    steps = held.select("type_id", F.inline(ends)).groupBy("type_id", "day").agg(F.sum("step").alias("step"))
+    counted = runs.groupBy("type_id").agg(F.count(F.lit(1)).alias("runs"))
+    grid = counted.select("type_id", "runs", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("days_before"))
+    joined = grid.alias("g").join(steps.alias("s"), F.col("g.type_id").eqNullSafe(F.col("s.type_id")) & (F.col("g.days_before") == F.col("s.day")), "left")
+    so_far = Window.partitionBy("g.type_id").orderBy("g.days_before").rowsBetween(Window.unboundedPreceding, 0)
+    total = F.coalesce(F.sum("s.step").over(so_far), F.lit(0))
+    return joined.select("g.type_id", "g.days_before", "g.runs", total.alias("held"), (total / F.col("g.runs")).alias("per_run"))

@@ -451,6 +451,20 @@ def with_fares(
     ).drop("date_of_birth", "stored", "departure_time")
 
 
+def ticket_facts(
+    tickets_df: DataFrame, current: DataFrame, schedules: DataFrame, trains: DataFrame, seats: DataFrame, carriages: DataFrame,
+    passengers: DataFrame, prices: DataFrame,
+) -> DataFrame:
+    """One wide row per ticket with its booking, run, train, class, age category
+    and price. What can't be found is NULL; no ticket is lost or doubled."""
+    booked = tickets_df.join(current.drop("payment_id", "changed_at"), "booking_id", "left")
+    runs = schedules.select("schedule_id", "train_id", "departure_time").join(trains.select("train_id", "type_id"), "train_id", "left")
+    return with_fares(booked, seats, carriages, passengers, schedules, prices).join(runs, "schedule_id", "left").select(
+        "booked_seats_id", "booking_id", "passenger_id", "seat_id", "customer_id", "status_id", "booking_date", "from_station_id", "to_station_id",
+        "schedule_id", "train_id", "type_id", "departure_time", "carriage_class_id", "age_category_id", "price",
+    )
+
+
 def reconcile_payments(
     payments: DataFrame,
     bookings: DataFrame,

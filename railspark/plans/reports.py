@@ -250,3 +250,27 @@ SELECT r.schedule_id, coalesce(cap.capacity, 0) AS capacity, coalesce(held.held,
 FROM schedules r LEFT JOIN cap ON cap.train_id = r.train_id
 LEFT JOIN held ON held.schedule_id = r.schedule_id
 """
+
+
+def booking_pace(spark: SparkSession, root: str) -> DataFrame:
+    return rp.booking_pace(*_t(spark, root, "bookings", "bookedseats", "schedules", "trains"))
+
+
+BOOKING_PACE_SQL = """
+WITH versions AS (
+  SELECT *, lead(changed_at) OVER (PARTITION BY booking_id ORDER BY changed_at) AS until
+  FROM (SELECT DISTINCT * FROM bookings)
+), sold AS (
+  SELECT booking_id, count(*) AS n FROM (SELECT DISTINCT * FROM bookedseats) GROUP BY 1
+), days AS (
+  SELECT r.schedule_id, t.type_id, CAST(d AS INT) AS days_before, r.departure_time - d * INTERVAL 1 DAY AS moment
+  FROM schedules r LEFT JOIN trains t USING (train_id), range(91) x(d) WHERE r.departure_time IS NOT NULL
+), held AS (
+  SELECT d.schedule_id, d.days_before, sum(n) AS n FROM days d
+  JOIN versions v ON v.schedule_id = d.schedule_id AND v.status_id IN (1, 2)
+    AND v.changed_at <= d.moment AND (v.until IS NULL OR v.until > d.moment)
+  JOIN sold USING (booking_id) GROUP BY 1, 2
+)
+SELECT type_id, days_before, count(*) AS runs, CAST(coalesce(sum(n), 0) AS BIGINT) AS held, coalesce(sum(n), 0) / count(*) AS per_run
+FROM days LEFT JOIN held USING (schedule_id, days_before) GROUP BY 1, 2
+"""

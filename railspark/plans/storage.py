@@ -4,6 +4,7 @@ folder (``spark.checkpoint.dir``) and returns its result read back."""
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType, TimestampNTZType
 
 from railspark.operators import metrics as mt
-from railspark.operators.bookings import booking_spans, current_bookings
+from railspark.operators.bookings import booking_spans, current_bookings, tickets
 from railspark.operators.routes import ENDS, routes_of, run_ends
+from railspark.operators.ticketing import ticket_facts
 from railspark.schema import EMPTY_TABLES, TABLE_NAMES, TABLES, write_order
 from railspark.session import new_work_dir
-from railspark.sources import layout, snapshots
+from railspark.sources import increments, layout, snapshots
 from railspark.sources.publish import write_set
 from railspark.sources.tables import create_table, read_table, read_tables
 from railspark.streaming.bookings import read_current
@@ -263,3 +265,66 @@ CREATE_TABLES_SQL = "\nUNION ALL\n".join(
     for name, schema in {**TABLES, **EMPTY_TABLES}.items()
     for i, f in enumerate(schema.fields, start=1)
 )
+
+
+def backup_increments(spark: SparkSession, root: str, first: str = "2025-10-01", last: str = "2025-10-07") -> DataFrame:
+    """Back up the bookings at 03:00 on every day from ``first`` to ``last``,
+    storing only the ranges of 100 ids in which something has changed."""
+    bookings, target = read_table(spark, root, "bookings"), new_work_dir(spark, "increments")
+    at, end = (dt.datetime.fromisoformat(f"{day} 03:00:00") for day in (first, last))
+    before, written = None, []
+    while at <= end:
+        known = bookings.where(F.col("changed_at") <= F.lit(at).cast("timestamp_ntz"))
+        if before is not None:  # only ranges with a change since then can differ
+            ids = increments.key_range("booking_id", 100)
+            moved = known.where(F.col("changed_at") > F.lit(before).cast("timestamp_ntz")).select(ids).distinct()
+            known = known.withColumn("key_range", ids).join(moved, "key_range", "left_semi").drop("key_range")
+        written.append(increments.back_up(spark, current_bookings(known), target, at, "booking_id", 100, partial=before is not None))
+        before, at = at, at + dt.timedelta(days=1)
+    return reduce(DataFrame.unionByName, written)
+
+
+BACKUP_INCREMENTS_SQL = """
+WITH nights AS (
+  SELECT CAST(t AS TIMESTAMP) AS night FROM generate_series(TIMESTAMP '2025-10-01 03:00:00', TIMESTAMP '2025-10-07 03:00:00', INTERVAL 1 DAY) x(t)
+), content AS (
+  SELECT n.night, b.*, b.booking_id // 100 AS key_range FROM nights n JOIN (SELECT DISTINCT * FROM bookings) b ON b.changed_at <= n.night
+  QUALIFY row_number() OVER (PARTITION BY n.night, b.booking_id ORDER BY b.changed_at DESC) = 1
+)
+SELECT strftime(night, 'db_backup_%Y-%m-%d_%H-%M-%S') AS snapshot, key_range, count(*) AS rows
+FROM content GROUP BY night, key_range HAVING night = TIMESTAMP '2025-10-01 03:00:00' OR max(changed_at) > night - INTERVAL 1 DAY
+"""
+
+
+def build_ticket_facts(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
+    """One wide row per ticket, stored for analysts. Tickets and current bookings
+    are kept as tables in buckets of ``booking_id``, which later joins reuse."""
+    t = read_tables(spark, root, ("schedules", "trains", "seats", "carriages", "passengers", "prices"))
+    base = new_work_dir(spark, "ticket-facts")
+    run = base.rsplit("-", 1)[1]
+    sold = layout.write_bucketed(tickets(read_table(spark, root, "bookedseats")), "booking_id", buckets, f"{base}/tickets", f"tickets_{run}")
+    current = layout.write_bucketed(current_bookings(read_table(spark, root, "bookings")), "booking_id", buckets, f"{base}/bookings", f"bookings_{run}")
+    ticket_facts(sold, current, **t).write.parquet(f"{base}/facts")
+    return spark.read.parquet(f"{base}/facts")
+
+
+BUILD_TICKET_FACTS_SQL = """
+WITH cur AS (
+  SELECT * FROM bookings QUALIFY row_number() OVER (PARTITION BY booking_id ORDER BY changed_at DESC) = 1
+), t AS (
+  SELECT t.*, b.* EXCLUDE (booking_id, payment_id, changed_at), r.train_id, tr.type_id, r.departure_time, c.carriage_class_id,
+    coalesce(p.age_category_id, CASE WHEN p.date_of_birth IS NULL OR r.departure_time IS NULL THEN NULL
+      WHEN date_sub('year', p.date_of_birth, CAST(r.departure_time AS DATE)) < 2 THEN 3
+      WHEN date_sub('year', p.date_of_birth, CAST(r.departure_time AS DATE)) < 14 THEN 2
+      WHEN date_sub('year', p.date_of_birth, CAST(r.departure_time AS DATE)) >= 60 THEN 5 ELSE 1 END) AS age_category_id
+  FROM (SELECT DISTINCT * FROM bookedseats) t LEFT JOIN cur b USING (booking_id)
+  LEFT JOIN schedules r USING (schedule_id) LEFT JOIN trains tr ON tr.train_id = r.train_id
+  LEFT JOIN seats s ON s.seat_id = t.seat_id LEFT JOIN carriages c ON c.carriage_id = s.carriage_id
+  LEFT JOIN passengers p ON p.passenger_id = t.passenger_id
+), latest AS (
+  SELECT * FROM prices QUALIFY row_number() OVER (PARTITION BY schedule_id, carriage_class_id, age_category_id ORDER BY price_id DESC) = 1
+)
+SELECT booked_seats_id, booking_id, passenger_id, seat_id, customer_id, status_id, booking_date, from_station_id, to_station_id, schedule_id,
+  train_id, type_id, departure_time, carriage_class_id, age_category_id, price
+FROM t LEFT JOIN latest USING (schedule_id, carriage_class_id, age_category_id)
+"""

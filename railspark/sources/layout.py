@@ -56,6 +56,18 @@ def write_clustered(
     return paths
 
 
+def write_bucketed(rows: DataFrame, key: str, buckets: int, path: str, name: str) -> DataFrame:
+    """Store ``rows`` at ``path`` as catalog table ``name``, in buckets of ``key``.
+
+    Tables with equally many buckets of the same key are joined on it where they
+    lie: neither side is shuffled. Rows are dealt to the buckets before they are
+    written, so a bucket is one file. Choose ``buckets`` so that one fits a task.
+    """
+    dealt = rows.repartition(buckets, key)
+    dealt.write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return rows.sparkSession.table(name)
+
+
 def departures_in_year(schedules_path: str, spark: SparkSession, year: int) -> DataFrame:
     """Runs departing in one year, read from the year partition only."""
     return spark.read.parquet(schedules_path).where(F.col("departure_year") == year)
