@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 from railspark.schema import EXPIRED, RESERVED, TABLES
+from railspark.streaming.samples import run_to_table
 from railspark.streaming.sinks import event_time
 
 BOOKING_COLUMNS = TABLES["bookings"].fieldNames()
@@ -17,10 +18,23 @@ OPEN, OVER = 0, 1
 UTC = dt.timezone.utc
 
 
-def _millis(at: dt.datetime) -> int:
+def millis(at: dt.datetime) -> int:
+    """A wall-clock moment as a timer counts it."""
     return int(at.replace(tzinfo=UTC).timestamp() * 1000)
 
 
+def start_with_timers(rows: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
+    """Append a stream with timers to a Parquet table. Timers need the RocksDB
+    state store; the session's own choice is back in place afterwards."""
+    conf, name = rows.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    usual = conf.get(name)
+    conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        return run_to_table(rows, target, checkpoint)
+    finally:
+        conf.set(name, usual)
+
+
 class ReservationClock(StatefulProcessor):
     """Per booking: its open reservation, and a timer for the moment it expires.
 
@@ -62,17 +76,17 @@ class ReservationClock(StatefulProcessor):
     def _wake(self, known: tuple) -> None:
         """A timer goes off once the feed has reached a later millisecond than its own."""
         due = known[-3] + self.hold
-        self.handle.registerTimer(_millis(due) - 1 if known[-1] == OPEN else _millis(due + self.memory))
+        self.handle.registerTimer(millis(due) - 1 if known[-1] == OPEN else millis(due + self.memory))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
         known = tuple(self.state.get()) if self.state.exists() else None
         at = expiredTimerInfo.getExpiryTimeInMs()
-        if known and known[-1] == OPEN and _millis(known[-3] + self.hold) - 1 <= at:
+        if known and known[-1] == OPEN and millis(known[-3] + self.hold) - 1 <= at:
             yield self._expired(known)
             known = (*known[:-1], OVER)
             self.state.update(known)
             self._wake(known)
-        elif known and known[-1] == OVER and _millis(known[-3] + self.hold + self.memory) <= at:
+        elif known and known[-1] == OVER and millis(known[-3] + self.hold + self.memory) <= at:
             self.state.clear()
 
     def close(self) -> None:
@@ -94,19 +108,10 @@ def expire_reservations(
     timers are checkpointed, and files are listed once, so a restart neither
     repeats nor loses an expiry.
     """
-    conf, name = changes.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
-    usual = conf.get(name)
     clock = (
         changes.withColumn("event_time", event_time("changed_at"))
         .withWatermark("event_time", "0 seconds")
         .groupBy("booking_id")
         .transformWithState(ReservationClock(hold, memory), STATE, "Append", "EventTime")
     )
-    conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")  # timers need it
-    try:
-        return (
-            clock.writeStream.format("parquet").option("path", target).option("checkpointLocation", checkpoint)
-            .outputMode("append").trigger(availableNow=True).start()
-        )
-    finally:
-        conf.set(name, usual)
+    return start_with_timers(clock, target, checkpoint)

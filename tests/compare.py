@@ -12,7 +12,7 @@ import duckdb
 RAIL_TABLES = (
     "stations", "trains", "carriages", "seats", "schedules", "stationvisit", "passengers",
     "accounts", "prices", "payments", "bookings", "bookedseats", "events",
-    "passengerimports",
+    "passengerimports", "subscriptions", "pricelistings", "seatchanges",
 )
 
 
