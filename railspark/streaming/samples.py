@@ -102,8 +102,9 @@ def _parse(v: str | None) -> dt.datetime | None:
     return None if v is None else dt.datetime.fromisoformat(v)
 
 
-def _hour_floor(t: dt.datetime) -> dt.datetime:
-    return t.replace(minute=0, second=0, microsecond=0)
+def _on_grid(t: dt.datetime, step_s: int) -> dt.datetime:
+    """The last step at or before ``t``; steps are counted from 1970."""
+    return t - (t - dt.datetime(1970, 1, 1)) % dt.timedelta(seconds=step_s)
 
 
 def windowed_rates(
@@ -163,10 +164,10 @@ def windowed_rates(
         stored = spark.read.parquet(store)
         if last_end is None:
             first_ts = stored.agg(F.min("ts")).first()[0]
-            first_end = _hour_floor(first_ts) + dt.timedelta(seconds=step_s)
+            first_end = _on_grid(first_ts, step_s) + dt.timedelta(seconds=step_s)
         else:
             first_end = last_end + dt.timedelta(seconds=step_s)
-        last_close = _hour_floor(watermark)
+        last_close = _on_grid(watermark, step_s)
         if first_end <= last_close:
             lo = (first_end - dt.timedelta(seconds=range_s)).date()
             days = stored.where(
