@@ -3,9 +3,10 @@
 Of every window of a benchmark item the two rarest words are chosen by their
 document frequency in the corpus. The positions of these words in all documents
 are stored as postings. Where such a word stands at place p of an item and at
-place q of a document, the item would have to start at q - p. Postings that
-agree on this start are intersected; documents that hold both rare words of a
-window at the same start, or nearly so, are then compared word by word.
+place q of a document, the item would have to start at q - p. The postings of the
+rarest word name the documents to look at; there its starts are intersected with
+those of the other word. Where they agree, the words around are compared; where
+they nearly agree, the item is reported as near.
 """
 
 from __future__ import annotations
@@ -15,100 +16,183 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railspark.llm.bits import BitTable, key_of
 from railspark.llm.words import words_of
 from railspark.session import new_work_dir
 
-RAREST = 2
+HELD = 500_000  # different words that a task remembers
 
 
-def _document_frequency(texts: DataFrame, wanted: set[bytes]) -> dict[bytes, int]:
-    """In how many rows each of the ``wanted`` words occurs."""
+class _Known:
+    """Which words a table holds, remembering what was asked before."""
+
+    def __init__(self, wanted: BitTable):
+        self.wanted = wanted
+        self.asked: set[bytes] = set()
+        self.held: set[bytes] = set()
+        self.keys: dict[bytes, int] = {}
+
+    def among(self, words: set[bytes]) -> set[bytes]:
+        """Those of ``words`` that the table holds; their keys are in ``keys``."""
+        if len(self.asked) > HELD:
+            for remembered in (self.asked, self.held, self.keys):
+                remembered.clear()
+        new = words - self.asked
+        found = {word: key for word in new if (key := key_of(word)) in self.wanted}
+        self.keys |= found
+        self.held.update(found)
+        self.asked |= new
+        return words & self.held
+
+
+def _document_frequency(texts: DataFrame, wanted: BitTable) -> DataFrame:
+    """``key, n``: in how many rows each word of ``wanted`` occurs."""
+
+    def rows(found: Counter[int]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["key", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[bytes] = Counter()
+        found: Counter[int] = Counter()
+        known = _Known(wanted)
         for batch in batches:
             for text in batch.column("text"):
-                found.update(wanted.intersection(words_of(text.as_py())))
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "n"])
+                found.update([known.keys[word] for word in known.among(set(words_of(text.as_py())))])
+            if len(found) > HELD:
+                yield rows(found)
+                found = Counter()
+        yield rows(found)
+
+    return texts.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
-    counts = texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    return {bytes(r["word"]): r["n"] for r in counts.collect()}  # one row per wanted word at most
 
+def _item_words(items: DataFrame) -> DataFrame:
+    """``item, text, key``: the different words of each item."""
 
-def _rare_places(words: list[bytes], frequency: dict[bytes, int], window: int) -> list[list[int]]:
-    """For each window of an item the places of its rarest words; none for
-    windows with a word that no document holds."""
-    size = min(window, len(words))
-    windows = [range(i, i + size) for i in range(len(words) - size + 1)] if words else []
-    possible = [w for w in windows if all(frequency.get(words[p], 0) for p in w)]
-    return [list(x) for x in dict.fromkeys(tuple(sorted(sorted(w, key=lambda p: (frequency[words[p]], p))[:RAREST])) for w in possible)]
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [[key_of(w) for w in set(words_of(text.as_py()))] for text in batch.column("text")]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys, pa.list_(pa.int64()))], ["item", "text", "keys"])
 
+    words = items.mapInArrow(split, f"item {dict(items.dtypes)['item']}, text string, keys array<long>")
+    return words.select("item", "text", F.explode("keys").alias("key"))
+
+
+def _anchors(items: DataFrame, window: int) -> DataFrame:
+    """``item, first, second, at, other, passage, start, least``: for the windows
+    of each item the keys of the two rarest words and their places, and the
+    passage from place ``start`` on that all windows with these two make up.
+
+    ``items`` has ``item, text`` and ``known``, the document frequency of its
+    words. Windows with a word that no document holds are left out.
+    """
+    types = {"first": pa.int64(), "second": pa.int64(), "at": pa.int32(), "other": pa.int32(), "passage": pa.binary(), "start": pa.int32(), "least": pa.int32()}
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for i, (text, known) in enumerate(zip(batch.column("text"), batch.column("known"), strict=True)):
+                frequency, words = {k["key"]: k["n"] for k in known.as_py()}, words_of(text.as_py())
+                keys, size = [key_of(w) for w in words], min(window, len(words))
+                starts = defaultdict(list)
+                for start in range(len(words) - size + 1):
+                    places = range(start, start + size)
+                    if all(keys[p] in frequency for p in places):
+                        order = sorted(places, key=lambda p: (frequency[keys[p]], p))[:2]
+                        starts[order[0], order[-1]].append(start)
+                for (a, b), own in starts.items():
+                    rows.append((i, keys[a], keys[b], a, b, b" ".join(words[own[0] : own[-1] + size]), own[0], size))
+            numbers, *columns = zip(*rows, strict=True) if rows else [()] * (1 + len(types))
+            arrays = [pa.array(c, t) for c, t in zip(columns, types.values(), strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("item").take(pa.array(numbers, pa.int64())), *arrays], ["item", *types])
 
-def postings(texts: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
-    """``word, id, hash, places``: where the words of ``numbers`` stand in each
-    row of ``texts (id, text, hash)``; stored in the shared folder by word."""
+    schema = "first long, second long, at int, other int, passage binary, start int, least int"
+    return items.mapInArrow(choose, f"item {dict(items.dtypes)['item']}, {schema}")
+
+
+def postings(texts: DataFrame, wanted: BitTable) -> DataFrame:
+    """``key, id, hash, places``: where the words of ``wanted`` stand in each row
+    of ``texts (id, text, hash)``; stored in the shared folder by word."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Known(wanted)
         for batch in batches:
-            rows, words, places = [], [], []
+            rows, keys, places = [], [], []
             for i, text in enumerate(batch.column("text")):
+                words = words_of(text.as_py())
+                held = known.among(set(words))
                 own = defaultdict(list)
-                for place, word in enumerate(words_of(text.as_py())):
-                    if word in numbers:
-                        own[numbers[word]].append(place)
+                for place, word in enumerate(words):
+                    if word in held:
+                        own[known.keys[word]].append(place)
                 rows += [i] * len(own)
-                words += own.keys()
+                keys += own.keys()
                 places += own.values()
             taken = [batch.column(c).take(pa.array(rows, pa.int64())) for c in ("id", "hash")]
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.int32()), *taken, pa.array(places, pa.list_(pa.int32()))], ["word", "id", "hash", "places"])
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), *taken, pa.array(places, pa.list_(pa.int32()))], ["key", "id", "hash", "places"])
 
     path = new_work_dir(texts.sparkSession, "word-postings")
-    found = texts.mapInArrow(index, f"word int, id {dict(texts.dtypes)['id']}, hash long, places array<int>")
-    found.sortWithinPartitions("word").write.parquet(path)
+    found = texts.mapInArrow(index, f"key long, id {dict(texts.dtypes)['id']}, hash long, places array<int>")
+    found.sortWithinPartitions("key").write.parquet(path)
     return texts.sparkSession.read.schema(found.schema).parquet(path)
 
 
-def _candidates(texts: DataFrame, items: list[Row], item_type: str, window: int, slop: int) -> DataFrame:
-    """``id, hash, item, text, starts``: items whose rare words stand in a
-    document at starts that differ by less than ``2 * slop``."""
-    spark = texts.sparkSession
-    split = [words_of(r["text"]) for r in items]
-    frequency = _document_frequency(texts, {w for words in split for w in words})
-    rare = [_rare_places(words, frequency, window) for words in split]
-    anchors = sorted({(split[i][p], i, p) for i, windows in enumerate(rare) for w in windows for p in w})
-    numbers = {w: n for n, w in enumerate(dict.fromkeys(a[0] for a in anchors))}
-    placed = spark.createDataFrame([(numbers[w], i, p) for w, i, p in anchors], "word int, number int, at int")
-    known = spark.createDataFrame(
-        [(i, r["item"], r["text"], rare[i]) for i, r in enumerate(items)], f"number int, item {item_type}, text string, windows array<array<int>>"
+def _candidates(texts: DataFrame, items: DataFrame, window: int, slop: int) -> DataFrame:
+    """``id, hash, item, passage, least, starts``: passages of items whose two
+    rarest words stand in a document at starts that differ by ``slop`` at most.
+    ``starts`` lists where the passage would begin if they agree."""
+    words = _item_words(items)
+    frequency = _document_frequency(texts, BitTable(words.select("key").distinct(), F.col("key")))
+    known = words.join(frequency, "key").groupBy("item", "text").agg(F.collect_list(F.struct("key", "n")).alias("known"))
+    spark, path = texts.sparkSession, new_work_dir(texts.sparkSession, "benchmark-anchors")
+    _anchors(known, window).write.parquet(path)
+    anchors = spark.read.parquet(path)
+    keys = anchors.select(F.explode(F.array("first", "second")).alias("key")).distinct()
+    index = postings(texts, BitTable(keys, F.col("key")))
+    rarest = index.select(F.col("key").alias("first"), "id", "hash", "places")
+    other = index.select(F.col("key").alias("second"), F.col("id").alias("other_id"), F.col("hash").alias("other_hash"), F.col("places").alias("other_places"))
+    met = anchors.join(rarest, "first").join(
+        other.alias("o"), (F.col("o.second") == anchors["second"]) & F.col("id").eqNullSafe(F.col("other_id")) & (F.col("hash") == F.col("other_hash"))
+    )
+    starts = met.select(
+        "id", "hash", "item", "passage", "least", "start",
+        F.transform("places", lambda p: p - F.col("at")).alias("a"), F.transform("other_places", lambda p: p - F.col("other")).alias("b"),
     )
-    met = postings(texts, numbers).join(placed, "word").select("id", "hash", "number", "at", F.explode("places").alias("place"))
-    met = met.withColumn("start", F.col("place") - F.col("at"))
-    near = F.floor(F.col("start") / slop)
-    return (
-        met.select("id", "hash", "number", "at", "start", F.explode(F.array(near, near + 1)).alias("near"))
-        .groupBy("id", "hash", "number", "near")
-        .agg(F.collect_set("at").alias("held"), F.collect_set("start").alias("starts"))
-        .join(known, "number")
-        .where(F.exists("windows", lambda w: F.size(F.array_except(w, "held")) == 0))
-        .select("id", "hash", "item", "text", "starts")
+    near = F.flatten(F.transform("b", lambda s: F.sequence(s - slop, s + slop)))
+    return starts.where(F.arrays_overlap("a", near)).select(
+        "id", "hash", "item", "passage", "least", F.transform(F.array_intersect("a", "b"), lambda s: s + F.col("start")).alias("starts")
     )
 
 
-def _runs(words: list[bytes], item: list[bytes], start: int, least: int) -> list[tuple[int, int]]:
-    """Stretches of at least ``least`` words that are equal when ``item`` is laid
+def _without_clean_texts(texts: DataFrame, suspects: BitTable) -> DataFrame:
+    """``id, hash, n_words, text``: the rows of ``texts``, with the text only where
+    ``suspects`` holds its hash. All other texts stay where they are."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = pa.array([len(words_of(text.as_py())) for text in batch.column("text")], pa.int64())
+            suspect = pa.array([key in suspects for key in batch.column("hash").to_pylist()], pa.bool_())
+            kept = pc.if_else(suspect, batch.column("text"), pa.scalar(None, batch.column("text").type))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("hash"), numbers, kept], ["id", "hash", "n_words", "text"])
+
+    return texts.mapInArrow(count, f"id {dict(texts.dtypes)['id']}, hash long, n_words long, text string")
+
+
+def _runs(words: list[bytes], passage: list[bytes], start: int, least: int) -> list[tuple[int, int]]:
+    """Stretches of at least ``least`` words that are equal when ``passage`` is laid
     on ``words`` from ``start`` on, as places in ``words``."""
-    first, last = max(start, 0), min(start + len(item), len(words))
-    same = np.array([words[q] == item[q - start] for q in range(first, last)], np.int8)
+    first, last = max(start, 0), min(start + len(passage), len(words))
+    same = np.array([words[q] == passage[q - start] for q in range(first, last)], np.int8)
     edges = np.flatnonzero(np.diff(same, prepend=0, append=0)).reshape(-1, 2) + first
     return [(a, b) for a, b in edges.tolist() if b - a >= least]
 
 
 def find_benchmark(
     docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 4, id_col: str = "doc_id", text_col: str = "text",
-    item_id_col: str = "item_id", item_text_col: str = "text", block_words: int = 1_000_000,
+    item_id_col: str = "item_id", item_text_col: str = "text",
 ) -> DataFrame:
     """One row per row of ``docs``: ``id_col, n_words, n_hit, items, near_items,
     text_hash``.
@@ -119,52 +203,45 @@ def find_benchmark(
     two rarest words of some window stand in the document within ``slop`` words
     of their distance in the item (exact matches included); both are distinct.
     NULL and wordless texts have no words and match nothing. Rows that repeat
-    an id are judged one by one; items that share an id count as one. Other
-    columns are not read.
-
-    The benchmark is worked off in blocks of about ``block_words`` words, which
-    bounds what the driver and the tasks hold of it.
+    an id are judged one by one. Items that share an id count as one, so do
+    those without an id: they are listed as one NULL, at the end. Other columns
+    are not read.
     """
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), F.xxhash64(docs[text_col]).alias("hash"))
-    items = benchmark.select(benchmark[item_id_col].alias("item"), benchmark[item_text_col].alias("text")).dropna().distinct()
+    items = benchmark.select(benchmark[item_id_col].alias("item"), benchmark[item_text_col].alias("text")).where("text IS NOT NULL").distinct()
     item_type = dict(items.dtypes)["item"]
-    size = items.agg(F.sum(F.length("text") / 4)).first()[0] or 0
-    blocks = int(size // block_words) + 1
-    found = None
-    for block in range(blocks):
-        own = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        if own:
-            more = _candidates(texts, own, item_type, window, slop)
-            found = more if found is None else found.unionByName(more)
-    if found is None:
-        found = texts.limit(0).select("id", "hash", F.lit(None).cast(item_type).alias("item"), "text", F.array().cast("array<int>").alias("starts"))
-    per_row = found.groupBy(F.col("id").alias("in_id"), F.col("hash").alias("in_hash")).agg(
-        F.collect_list(F.struct("item", "text", "starts")).alias("found")
-    )
-    marked = texts.join(per_row, (F.col("hash") == F.col("in_hash")) & F.col("id").eqNullSafe(F.col("in_id")), "left")
+    path = new_work_dir(docs.sparkSession, "benchmark-passages")
+    _candidates(texts, items, window, slop).groupBy(F.col("id").alias("in_id"), F.col("hash").alias("in_hash")).agg(
+        F.collect_set(F.struct("item", "passage", "least", "starts")).alias("found")
+    ).write.parquet(path)
+    per_row = docs.sparkSession.read.parquet(path)
+    counted = _without_clean_texts(texts, BitTable(per_row, F.col("in_hash")))
+    marked = counted.join(per_row, (F.col("hash") == F.col("in_hash")) & F.col("id").eqNullSafe(F.col("in_id")), "left")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def listed(items: set) -> list:
+            return sorted(items - {None}) + [None] * (None in items)
+
         for batch in batches:
-            total, hits, exact, near = [], [], [], []
+            hits, exact, near = [], [], []
             for text, found in zip(batch.column("text"), batch.column("found"), strict=True):
                 words, places = words_of(text.as_py()), found.as_py() or []
                 hit, items = np.zeros(len(words), bool), set()
                 for place in places:
-                    item = words_of(place["text"])
+                    passage = place["passage"].split(b" ")
                     for start in place["starts"]:
-                        for a, b in _runs(words, item, start, min(window, len(item))):
+                        for a, b in _runs(words, passage, start, place["least"]):
                             hit[a:b] = True
                             items.add(place["item"])
-                total.append(len(words))
                 hits.append(int(hit.sum()))
-                exact.append(sorted(items))
-                near.append(sorted({f["item"] for f in places}))
+                exact.append(listed(items))
+                near.append(listed({f["item"] for f in places}))
             lists = pa.list_(batch.column("found").type.value_type.field("item").type)
-            columns = [pa.array(total, pa.int64()), pa.array(hits, pa.int64()), pa.array(exact, lists), pa.array(near, lists)]
+            columns = [batch.column("n_words"), pa.array(hits, pa.int64()), pa.array(exact, lists), pa.array(near, lists)]
             yield pa.RecordBatch.from_arrays([batch.column("id"), *columns, batch.column("hash")], ["id", "n_words", "n_hit", "items", "near_items", "text_hash"])
 
     id_type = dict(texts.dtypes)["id"]
-    result = marked.select("id", "text", "hash", "found").mapInArrow(
+    result = marked.select("id", "text", "hash", "n_words", "found").mapInArrow(
         compare, f"id {id_type}, n_words long, n_hit long, items array<{item_type}>, near_items array<{item_type}>, text_hash long"
     )
     return result.withColumnRenamed("id", id_col)
@@ -173,6 +250,8 @@ def find_benchmark(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The rows of ``docs`` in which :func:`find_benchmark` hits no word, with all columns."""
     found = find_benchmark(docs, benchmark, id_col=id_col, text_col=text_col, **options).where("n_hit > 0")
-    bad = found.select(F.col(id_col).alias("bad_id"), F.col("text_hash").alias("bad_hash")).distinct()
+    path = new_work_dir(docs.sparkSession, "contaminated")  # stored, so that a short list is joined where the documents lie
+    found.select(F.col(id_col).alias("bad_id"), F.col("text_hash").alias("bad_hash")).distinct().write.parquet(path)
+    bad = docs.sparkSession.read.parquet(path)
     same = docs[id_col].eqNullSafe(bad["bad_id"]) & (F.xxhash64(docs[text_col]) == bad["bad_hash"])
     return docs.join(bad, same, "left_anti")

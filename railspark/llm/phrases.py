@@ -1,7 +1,7 @@
 """Phrases whose words stand together far more often than chance would have it.
 
 Every place where a word stands starts a suffix: that word and the next four of
-its piece of text. Equal suffixes of a task are counted there and then routed by
+its piece of text, as far as they are frequent. Equal suffixes of a task are counted there and then routed by
 their leading words, so that all places of a phrase meet in one task. There the
 suffixes are sorted by multikey three-way quicksort: the part equal to the pivot
 holds one phrase, its size is the phrase's count, and parts smaller than the
@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from railspark.llm.bits import BitTable, key_of
 from railspark.session import new_work_dir
 
 LONGEST = 5
@@ -37,7 +38,21 @@ def pieces(text: str | None) -> Iterator[list[bytes]]:
             yield words
 
 
-def _counted(texts: DataFrame, suffix_words: int, hot: frozenset[tuple[str, bytes]] = frozenset()) -> DataFrame:
+def _frequent_runs(lang: str, words: list[bytes], frequent: BitTable, known: dict[bytes, bool]) -> Iterator[list[bytes]]:
+    """The stretches of frequent words in ``words``; ``known`` remembers answers."""
+    start = 0
+    for i, word in enumerate(words):
+        if (often := known.get(word)) is None:
+            often = known[word] = key_of(lang.encode() + b" " + word) in frequent
+        if not often:
+            yield words[start:i]
+            start = i + 1
+    yield words[start:]
+
+
+def _counted(
+    texts: DataFrame, suffix_words: int, frequent: BitTable | None = None, hot: frozenset[tuple[str, bytes]] = frozenset()
+) -> DataFrame:
     """``lang, depth, suffix, n``: how often each task met each suffix of at most
     ``suffix_words`` words. ``depth`` is the number of leading words it is
     routed by: two, or as many more as it takes to include one that isn't hot.
@@ -54,14 +69,18 @@ def _counted(texts: DataFrame, suffix_words: int, hot: frozenset[tuple[str, byte
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Counter[bytes]] = {}
+        known: dict[str, dict[bytes, bool]] = {}
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
-                found = held.setdefault(lang, Counter())
+                found, answers = held.setdefault(lang, Counter()), known.setdefault(lang, {})
                 for words in pieces(text.as_py()):
-                    if suffix_words == 1:
+                    if frequent is None:
                         found.update(words)
-                    else:
-                        found.update([b" ".join(words[i : i + suffix_words]) for i in range(len(words) - 1)])
+                        continue
+                    for run in _frequent_runs(lang, words, frequent, answers):
+                        found.update([b" ".join(run[i : i + suffix_words]) for i in range(len(run) - 1)])
+                if len(answers) > HELD:
+                    answers.clear()
                 if len(found) > HELD:
                     yield rows(lang, held.pop(lang))
         for lang, found in held.items():
@@ -126,8 +145,7 @@ def _sorted_out(table: pa.Table, hot: frozenset[tuple[str, bytes]], least: int)
 
 def _frequent(suffixes: DataFrame, hot: frozenset[tuple[str, bytes]], least: int) -> DataFrame:
     """``lang, phrase, f`` of all phrases of two to five words found ``least`` times."""
-    route = F.xxhash64("lang", F.expr("substring_index(suffix, ' ', depth)"))
-    routed = suffixes.select("lang", "suffix", "n", route.alias("route")).repartition("route").sortWithinPartitions("route")
+    routed = suffixes.repartition("lang", F.expr("substring_index(suffix, ' ', depth)")).sortWithinPartitions("suffix", "lang")
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = []
@@ -135,8 +153,8 @@ def _frequent(suffixes: DataFrame, hot: frozenset[tuple[str, bytes]], least: int
             held.append(batch)
             if sum(b.num_rows for b in held) >= HELD:
                 table = pa.Table.from_batches(held)
-                own = table["route"].to_numpy()
-                cut = int(np.searchsorted(own, own[-1]))  # the last route may go on
+                leading = pc.binary_join(pc.list_slice(pc.split_pattern(table["suffix"], " ", max_splits=2), 0, 2), " ")
+                cut = pc.index(leading, leading[-1]).as_py()  # more suffixes may begin like the last ones
                 if cut:
                     yield _sorted_out(table.slice(0, cut), hot, least)
                 held = table.slice(cut).to_batches()
@@ -175,7 +193,8 @@ def mine_phrases(docs: DataFrame, least: int = 100, top: int = 2000, text_col: s
     everything = words.agg(F.sum("f")).first()[0] or 0
     common = words.where(F.col("f") * HOT_SHARE > everything).collect()  # fewer than HOT_SHARE rows
     hot = frozenset((r["lang"], r["phrase"].encode()) for r in common)
-    _frequent(_counted(texts, LONGEST, hot), hot, least).write.parquet(f"{folder}/phrases")
+    frequent = BitTable(words.where(F.col("f") >= least), F.xxhash64(F.concat_ws(" ", "lang", "phrase")))
+    _frequent(_counted(texts, LONGEST, frequent, hot), hot, least).write.parquet(f"{folder}/phrases")
     phrases = spark.read.parquet(f"{folder}/phrases").withColumn("words", F.split("phrase", " "))
 
     covered = phrases.where(F.size("words") > 2).select("lang", F.explode(_parts("words", 2)).alias("phrase"), F.col("f").alias("a"))
