@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +23,8 @@ from railspark.llm.bits import BitTable, key_of
 from railspark.llm.words import words_of
 from railspark.session import new_work_dir
 
-HELD = 500_000  # different words that a task remembers
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"  # as words_of cuts them
+HELD = 100_000  # different words that a task remembers
 
 
 class _Known:
@@ -167,20 +167,6 @@ def _candidates(texts: DataFrame, items: DataFrame, window: int, slop: int) -> D
     )
 
 
-def _without_clean_texts(texts: DataFrame, suspects: BitTable) -> DataFrame:
-    """``id, hash, n_words, text``: the rows of ``texts``, with the text only where
-    ``suspects`` holds its hash. All other texts stay where they are."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = pa.array([len(words_of(text.as_py())) for text in batch.column("text")], pa.int64())
-            suspect = pa.array([key in suspects for key in batch.column("hash").to_pylist()], pa.bool_())
-            kept = pc.if_else(suspect, batch.column("text"), pa.scalar(None, batch.column("text").type))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("hash"), numbers, kept], ["id", "hash", "n_words", "text"])
-
-    return texts.mapInArrow(count, f"id {dict(texts.dtypes)['id']}, hash long, n_words long, text string")
-
-
 def _runs(words: list[bytes], passage: list[bytes], start: int, least: int) -> list[tuple[int, int]]:
     """Stretches of at least ``least`` words that are equal when ``passage`` is laid
     on ``words`` from ``start`` on, as places in ``words``."""
@@ -209,14 +195,16 @@ def find_benchmark(
     """
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), F.xxhash64(docs[text_col]).alias("hash"))
     items = benchmark.select(benchmark[item_id_col].alias("item"), benchmark[item_text_col].alias("text")).where("text IS NOT NULL").distinct()
-    item_type = dict(items.dtypes)["item"]
     path = new_work_dir(docs.sparkSession, "benchmark-passages")
     _candidates(texts, items, window, slop).groupBy(F.col("id").alias("in_id"), F.col("hash").alias("in_hash")).agg(
         F.collect_set(F.struct("item", "passage", "least", "starts")).alias("found")
     ).write.parquet(path)
     per_row = docs.sparkSession.read.parquet(path)
-    counted = _without_clean_texts(texts, BitTable(per_row, F.col("in_hash")))
-    marked = counted.join(per_row, (F.col("hash") == F.col("in_hash")) & F.col("id").eqNullSafe(F.col("in_id")), "left")
+    # A list of ids is short enough to go to the texts where the passages are not; only suspect texts move.
+    per_row.select("in_id", "in_hash").write.parquet(f"{path}-ids")
+    listed = docs.sparkSession.read.parquet(f"{path}-ids")
+    same = (F.col("hash") == F.col("in_hash")) & F.col("id").eqNullSafe(F.col("in_id"))
+    suspect = texts.join(listed, same, "left_semi").dropDuplicates(["id", "hash"]).join(per_row, same)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def listed(items: set) -> list:
@@ -237,14 +225,19 @@ def find_benchmark(
                 exact.append(listed(items))
                 near.append(listed({f["item"] for f in places}))
             lists = pa.list_(batch.column("found").type.value_type.field("item").type)
-            columns = [batch.column("n_words"), pa.array(hits, pa.int64()), pa.array(exact, lists), pa.array(near, lists)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns, batch.column("hash")], ["id", "n_words", "n_hit", "items", "near_items", "text_hash"])
+            columns = [pa.array(hits, pa.int64()), pa.array(exact, lists), pa.array(near, lists)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("hash"), *columns], ["in_id", "in_hash", "n_hit", "items", "near_items"])
 
-    id_type = dict(texts.dtypes)["id"]
-    result = marked.select("id", "text", "hash", "n_words", "found").mapInArrow(
-        compare, f"id {id_type}, n_words long, n_hit long, items array<{item_type}>, near_items array<{item_type}>, text_hash long"
+    lists = f"array<{dict(items.dtypes)['item']}>"
+    compared = suspect.select("id", "hash", "text", "found").mapInArrow(
+        compare, f"in_id {dict(texts.dtypes)['id']}, in_hash long, n_hit long, items {lists}, near_items {lists}"
+    )
+    counted = texts.select("id", "hash", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    none = F.array().cast(lists)
+    return counted.join(compared, same, "left").select(
+        F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items"),
+        F.coalesce("near_items", none).alias("near_items"), F.col("hash").alias("text_hash"),
     )
-    return result.withColumnRenamed("id", id_col)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
