@@ -33,8 +33,9 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as often as the weights of their sources ask for, up to twice."""
-    return mixing.mix(docs, weights=(3, 1, 2), budget_share=1.5, max_epochs=2, time_col="mix_time")
+    """The documents as often as the weights of their sources ask for, up to twice.
+    ``mix_time`` gives their order and replaces a column of that name."""
+    return mixing.mix(docs.drop("mix_time"), weights=(3, 1, 2), budget_share=1.5, max_epochs=2, time_col="mix_time")
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
