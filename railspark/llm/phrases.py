@@ -1,8 +1,10 @@
 """Phrases whose words stand together far more often than chance would have it.
 
 Every place where a word stands starts a suffix: that word and the next four of
-its piece of text, as far as they are frequent. Equal suffixes of a task are counted there and then routed by
-their leading words, so that all places of a phrase meet in one task. There the
+its piece of text, as far as each two neighbours are frequent together, since a
+phrase can't be more frequent than a pair inside it. Equal suffixes of a task are
+counted there and then routed by their leading words, so that all places of a
+phrase meet in one task. There the
 suffixes are sorted by multikey three-way quicksort: the part equal to the pivot
 holds one phrase, its size is the phrase's count, and parts smaller than the
 count asked for are abandoned unsorted.
@@ -12,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,7 @@ HELD = 500_000  # different suffixes, or rows to sort, that a task holds before
 
 _FOLDED = bytes(10 if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 _WORD = re.compile(rb"[^ \t]+")
+_HELD_RUN = re.compile(rb"\x01+")
 
 
 def pieces(text: str | None) -> Iterator[list[bytes]]:
@@ -38,24 +41,33 @@ def pieces(text: str | None) -> Iterator[list[bytes]]:
             yield words
 
 
-def _frequent_runs(lang: str, words: list[bytes], frequent: BitTable, known: dict[bytes, bool]) -> Iterator[list[bytes]]:
-    """The stretches of frequent words in ``words``; ``known`` remembers answers."""
-    start = 0
-    for i, word in enumerate(words):
-        if (often := known.get(word)) is None:
-            often = known[word] = key_of(lang.encode() + b" " + word) in frequent
-        if not often:
-            yield words[start:i]
-            start = i + 1
-    yield words[start:]
-
-
-def _counted(
-    texts: DataFrame, suffix_words: int, frequent: BitTable | None = None, hot: frozenset[tuple[str, bytes]] = frozenset()
-) -> DataFrame:
-    """``lang, depth, suffix, n``: how often each task met each suffix of at most
-    ``suffix_words`` words. ``depth`` is the number of leading words it is
-    routed by: two, or as many more as it takes to include one that isn't hot.
+class _Known(dict[bytes, bool]):
+    """Whether a table holds a word or pair of words of a language; remembers answers."""
+
+    def __init__(self, lang: str, table: BitTable):
+        self.prefix, self.table = lang.encode() + b" ", table
+
+    def __missing__(self, words: bytes) -> bool:
+        held = self[words] = key_of(self.prefix + words) in self.table
+        return held
+
+    def stretches(self, words: Iterable[bytes]) -> list[tuple[int, int]]:
+        """From where to where all of ``words`` are held."""
+        found = [m.span() for m in _HELD_RUN.finditer(bytes(map(self.__getitem__, words)))]
+        if len(self) > HELD:
+            self.clear()
+        return found
+
+
+def _pairs(words: list[bytes]) -> Iterator[bytes]:
+    return map(b" ".join, zip(words, words[1:], strict=False))
+
+
+def _counted(texts: DataFrame, *frequent: BitTable, hot: frozenset[tuple[str, bytes]] = frozenset()) -> DataFrame:
+    """``lang, depth, suffix, n``: how often each task met each word; with a table
+    of frequent words, each pair of them; with one of frequent pairs too, each
+    suffix made of such pairs. ``depth`` is the number of leading words a suffix
+    is routed by: two, or as many more as it takes to include one that isn't hot.
     """
 
     def rows(lang: str, found: Counter[bytes]) -> pa.RecordBatch:
@@ -67,20 +79,29 @@ def _counted(
         arrays = [pa.array([lang] * len(found), pa.string()), pa.array(depths, pa.int32()), pa.array(found.keys(), pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())]
         return pa.RecordBatch.from_arrays(arrays, ["lang", "depth", "suffix", "n"])
 
+    def suffixes(words: list[bytes], known: list[_Known]) -> Iterator[Iterable[bytes]]:
+        if not known:
+            yield words
+            return
+        for a, b in known[0].stretches(words):
+            run = words[a:b]
+            if len(known) == 1:
+                yield _pairs(run)
+                continue
+            for first, last in known[1].stretches(_pairs(run)):
+                yield [b" ".join(run[i : min(i + LONGEST, last + 1)]) for i in range(first, last)]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Counter[bytes]] = {}
-        known: dict[str, dict[bytes, bool]] = {}
+        known: dict[str, list[_Known]] = {}
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
-                found, answers = held.setdefault(lang, Counter()), known.setdefault(lang, {})
+                if lang not in known:
+                    known[lang] = [_Known(lang, table) for table in frequent]
+                found = held.setdefault(lang, Counter())
                 for words in pieces(text.as_py()):
-                    if frequent is None:
-                        found.update(words)
-                        continue
-                    for run in _frequent_runs(lang, words, frequent, answers):
-                        found.update([b" ".join(run[i : i + suffix_words]) for i in range(len(run) - 1)])
-                if len(answers) > HELD:
-                    answers.clear()
+                    for some in suffixes(words, known[lang]):
+                        found.update(some)
                 if len(found) > HELD:
                     yield rows(lang, held.pop(lang))
         for lang, found in held.items():
@@ -186,7 +207,7 @@ def mine_phrases(docs: DataFrame, least: int = 100, top: int = 2000, text_col: s
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(docs[lang_col], F.lit("und")).alias("lang"), docs[text_col].alias("text"))
     folder = new_work_dir(spark, "phrases")
-    words = _counted(texts, 1).groupBy("lang", F.col("suffix").alias("phrase")).agg(F.sum("n").alias("f"))
+    words = _counted(texts).groupBy("lang", F.col("suffix").alias("phrase")).agg(F.sum("n").alias("f"))
     words.write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
@@ -194,7 +215,11 @@ def mine_phrases(docs: DataFrame, least: int = 100, top: int = 2000, text_col: s
     common = words.where(F.col("f") * HOT_SHARE > everything).collect()  # fewer than HOT_SHARE rows
     hot = frozenset((r["lang"], r["phrase"].encode()) for r in common)
     frequent = BitTable(words.where(F.col("f") >= least), F.xxhash64(F.concat_ws(" ", "lang", "phrase")))
-    _frequent(_counted(texts, LONGEST, frequent, hot), hot, least).write.parquet(f"{folder}/phrases")
+    pair = F.xxhash64(F.concat_ws(" ", "lang", "suffix")).alias("pair")  # two pairs with one number only let more pass
+    pairs = _counted(texts, frequent).groupBy(pair).agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+    pairs.select("pair").write.parquet(f"{folder}/pairs")
+    together = BitTable(spark.read.parquet(f"{folder}/pairs"), F.col("pair"))
+    _frequent(_counted(texts, frequent, together, hot=hot), hot, least).write.parquet(f"{folder}/phrases")
     phrases = spark.read.parquet(f"{folder}/phrases").withColumn("words", F.split("phrase", " "))
 
     covered = phrases.where(F.size("words") > 2).select("lang", F.explode(_parts("words", 2)).alias("phrase"), F.col("f").alias("a"))
