@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,3 +32,8 @@ class BitTable:
     def __contains__(self, key: int) -> bool:
         place = key % self.bits
         return bool(self.table[place >> 3] >> (place & 7) & 1)
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """For each of ``keys`` whether it is in the set."""
+        places = keys % self.bits
+        return (np.frombuffer(self.table, np.uint8)[places >> 3] >> (places & 7) & 1).astype(bool)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,7 @@ HELD = 500_000  # different suffixes, or rows to sort, that a task holds before
 
 _FOLDED = bytes(10 if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 _WORD = re.compile(rb"[^ \t]+")
-_HELD_RUN = re.compile(rb"\x01+")
+_FACTOR = np.int64(0x1E3779B97F4A7C15)  # odd, so that the numbers of pairs spread over all 64 bits
 
 
 def pieces(text: str | None) -> Iterator[list[bytes]]:
@@ -41,67 +41,94 @@ def pieces(text: str | None) -> Iterator[list[bytes]]:
             yield words
 
 
-class _Known(dict[bytes, bool]):
-    """Whether a table holds a word or pair of words of a language; remembers answers."""
+class _Numbers(dict[bytes, int]):
+    """The number of each word of a language that a table holds, 0 for others; remembers answers."""
 
-    def __init__(self, lang: str, table: BitTable):
-        self.prefix, self.table = lang.encode() + b" ", table
+    def __init__(self, lang: str, frequent: BitTable):
+        self.prefix, self.frequent = lang.encode() + b" ", frequent
 
-    def __missing__(self, words: bytes) -> bool:
-        held = self[words] = key_of(self.prefix + words) in self.table
-        return held
+    def __missing__(self, word: bytes) -> int:
+        key = key_of(self.prefix + word)
+        number = self[word] = (key or 1) if word and key in self.frequent else 0
+        return number
 
-    def stretches(self, words: Iterable[bytes]) -> list[tuple[int, int]]:
-        """From where to where all of ``words`` are held."""
-        found = [m.span() for m in _HELD_RUN.finditer(bytes(map(self.__getitem__, words)))]
+    def pairs(self, text: str | None) -> tuple[list[bytes], np.ndarray]:
+        """The words of ``text``, with an empty one after each piece, and the number
+        of every word and its successor, 0 where one of them isn't in the table."""
+        words = [word for piece in pieces(text) for word in (*piece, b"")]
         if len(self) > HELD:
             self.clear()
-        return found
+        numbers = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        first, second = numbers[:-1], numbers[1:]
+        return words, np.where((first != 0) & (second != 0), first * _FACTOR + second, 0)
 
 
-def _pairs(words: list[bytes]) -> Iterator[bytes]:
-    return map(b" ".join, zip(words, words[1:], strict=False))
+def _counted_pairs(texts: DataFrame, frequent: BitTable) -> DataFrame:
+    """``pair, n``: how often each task met two words of ``frequent`` side by side."""
 
+    def rows(found: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(a) for a in np.unique(np.concatenate(found), return_counts=True)], ["pair", "n"])
 
-def _counted(texts: DataFrame, *frequent: BitTable, hot: frozenset[tuple[str, bytes]] = frozenset()) -> DataFrame:
-    """``lang, depth, suffix, n``: how often each task met each word; with a table
-    of frequent words, each pair of them; with one of frequent pairs too, each
-    suffix made of such pairs. ``depth`` is the number of leading words a suffix
-    is routed by: two, or as many more as it takes to include one that isn't hot.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, _Numbers] = {}
+        found, size = [np.zeros(0, np.int64)], 0
+        for batch in batches:
+            for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
+                if lang not in known:
+                    known[lang] = _Numbers(lang, frequent)
+                pairs = known[lang].pairs(text.as_py())[1]
+                found.append(pairs[pairs != 0])
+                size += len(found[-1])
+                if size > 10 * HELD:
+                    yield rows(found)
+                    found, size = [], 0
+        if found:
+            yield rows(found)
+
+    return texts.mapInArrow(count, "pair long, n long")
+
+
+def _counted(
+    texts: DataFrame, frequent: BitTable | None = None, together: BitTable | None = None, hot: frozenset[tuple[str, bytes]] = frozenset()
+) -> DataFrame:
+    """``lang, depth, suffix, n``: how often each task met each word or, given the
+    tables of frequent words and pairs, each suffix made of such pairs. ``depth``
+    is the number of leading words a suffix is routed by: two, or as many more as
+    it takes to include one that isn't hot.
     """
 
+    def depth(suffix: bytes, own: set[bytes]) -> int:
+        words, leading = suffix.split(b" "), 2
+        while leading < len(words) and own.issuperset(words[:leading]):
+            leading += 1
+        return leading
+
     def rows(lang: str, found: Counter[bytes]) -> pa.RecordBatch:
         own = {word for of, word in hot if of == lang}
-        depths = []
-        for suffix in found:
-            words = suffix.split(b" ")
-            depths.append(next((i for i, w in enumerate(words, 1) if i > 1 and not own.issuperset(words[:i])), len(words)))
+        depths = np.ones(len(found), np.int32) if together is None else [depth(suffix, own) for suffix in found]
         arrays = [pa.array([lang] * len(found), pa.string()), pa.array(depths, pa.int32()), pa.array(found.keys(), pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())]
         return pa.RecordBatch.from_arrays(arrays, ["lang", "depth", "suffix", "n"])
 
-    def suffixes(words: list[bytes], known: list[_Known]) -> Iterator[Iterable[bytes]]:
-        if not known:
-            yield words
-            return
-        for a, b in known[0].stretches(words):
-            run = words[a:b]
-            if len(known) == 1:
-                yield _pairs(run)
-                continue
-            for first, last in known[1].stretches(_pairs(run)):
-                yield [b" ".join(run[i : min(i + LONGEST, last + 1)]) for i in range(first, last)]
+    def suffixes(text: str | None, numbers: _Numbers) -> Iterator[bytes]:
+        words, pairs = numbers.pairs(text)
+        often = (pairs != 0) & together.holds(pairs)
+        for first, last in np.flatnonzero(np.diff(often, prepend=False, append=False)).reshape(-1, 2).tolist():
+            for i in range(first, last):
+                yield b" ".join(words[i : min(i + LONGEST, last + 1)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[str, Counter[bytes]] = {}
-        known: dict[str, list[_Known]] = {}
+        known: dict[str, _Numbers] = {}
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text"), strict=True):
-                if lang not in known:
-                    known[lang] = [_Known(lang, table) for table in frequent]
                 found = held.setdefault(lang, Counter())
-                for words in pieces(text.as_py()):
-                    for some in suffixes(words, known[lang]):
-                        found.update(some)
+                if together is None:
+                    for words in pieces(text.as_py()):
+                        found.update(words)
+                else:
+                    if lang not in known:
+                        known[lang] = _Numbers(lang, frequent)
+                    found.update(suffixes(text.as_py(), known[lang]))
                 if len(found) > HELD:
                     yield rows(lang, held.pop(lang))
         for lang, found in held.items():
@@ -215,8 +242,8 @@ def mine_phrases(docs: DataFrame, least: int = 100, top: int = 2000, text_col: s
     common = words.where(F.col("f") * HOT_SHARE > everything).collect()  # fewer than HOT_SHARE rows
     hot = frozenset((r["lang"], r["phrase"].encode()) for r in common)
     frequent = BitTable(words.where(F.col("f") >= least), F.xxhash64(F.concat_ws(" ", "lang", "phrase")))
-    pair = F.xxhash64(F.concat_ws(" ", "lang", "suffix")).alias("pair")  # two pairs with one number only let more pass
-    pairs = _counted(texts, frequent).groupBy(pair).agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+    # Two pairs that share a number let more suffixes pass; their counts stay right.
+    pairs = _counted_pairs(texts, frequent).groupBy("pair").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
     pairs.select("pair").write.parquet(f"{folder}/pairs")
     together = BitTable(spark.read.parquet(f"{folder}/pairs"), F.col("pair"))
     _frequent(_counted(texts, frequent, together, hot=hot), hot, least).write.parquet(f"{folder}/phrases")
