@@ -4,8 +4,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from railspark.llm import phrases, quality
+from railspark.llm.bits import BitTable
 from tests.llm import plain
 
 
@@ -84,3 +86,11 @@ def test_equal_hosts_share_one_rate(spark):
 def test_no_documents(docs):
     assert phrases.mine_phrases(docs.limit(0)).isEmpty()
     assert quality.judge_quality(docs.limit(0)).isEmpty()
+
+
+def test_bit_table_answers_alike_for_one_key_and_many(spark):
+    held = [-(1 << 63), -5, 0, 7, (1 << 63) - 1]
+    table = BitTable(spark.createDataFrame([(k,) for k in held], "key long"), F.col("key"))
+    keys = [*held, *range(-300, 300)]
+    assert table.holds(np.array(keys, np.int64)).tolist() == [k in table for k in keys]
+    assert all(k in table for k in held) and not table.holds(np.array([8, -6])).any()
