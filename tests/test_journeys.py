@@ -93,3 +93,23 @@ def test_every_held_ticket_is_answered_once(spark, root):
     assert found.count() == found.select("booked_seats_id").distinct().count() > 0
     assert found.where("seated != (seat_id IS NOT NULL)").isEmpty()
     assert not found.where("seated").isEmpty()
+
+
+def test_journeys_are_the_same_in_small_blocks(spark, monkeypatch):
+    """Made-up runs that all pass one busy station; only the best connection there counts."""
+    stops, fares = [], {}
+    for i in range(40):
+        at = DAY + dt.timedelta(minutes=20 * i)
+        stops += [(i, 1, i % 4, None, at), (i, 2, 9, at + dt.timedelta(minutes=30), None)]
+        stops += [(100 + i, 1, 9, None, at), (100 + i, 2, 4 + i % 4, at + dt.timedelta(minutes=45), None)]
+        fares |= {i: 100 + i * 7 % 5, 100 + i: 200 + i * 3 % 7}
+    requests = [(a, b, DAY.date()) for a in range(4) for b in range(4, 8)]
+    asked = spark.createDataFrame(requests, "origin_station_id long, destination_station_id long, travel_date date")
+    timetable = spark.createDataFrame(stops, "run_id long, stop int, station_id long, arrival_time timestamp_ntz, departure_time timestamp_ntz")
+    monkeypatch.setattr(journeys, "BLOCK_ROWS", 20)
+    rows = journeys.plan_journeys(asked, timetable, spark.createDataFrame([*fares.items()], "run_id long, fare int"), max_rides=2).collect()
+    expected = set()
+    for a, b, day in requests:
+        ends = [j[1:] for j in all_journeys(stops, fares, a, day, 2) if j[0] == b]
+        expected |= {(a, b, day, *j) for j in ends if not any(o != j and all(x <= y for x, y in zip(o, j, strict=True)) for o in ends)}
+    assert sorted(tuple(r)[:6] for r in rows) == sorted(expected)
