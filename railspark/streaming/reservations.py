@@ -3,94 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from railspark.schema import EXPIRED, RESERVED, TABLES
-from railspark.streaming.samples import run_to_table
-from railspark.streaming.sinks import event_time
+from railspark.streaming.sinks import append_once, batch_applied, keep_state, last_state, moment
 
 BOOKING_COLUMNS = TABLES["bookings"].fieldNames()
-STATE = "booking_id long, customer_id long, from_station_id long, to_station_id long, booking_date date, payment_id long, status_id int, schedule_id long, changed_at timestamp_ntz, reserved_at timestamp_ntz, reserved_schedule_id long"
-OPEN, OVER = 0, 1
-UTC = dt.timezone.utc
-
-
-def millis(at: dt.datetime) -> int:
-    """A wall-clock moment as a timer counts it."""
-    return int(at.replace(tzinfo=UTC).timestamp() * 1000)
-
-
-def start_with_timers(rows: DataFrame, target: str, checkpoint: str) -> StreamingQuery:
-    """Append a stream with timers to a Parquet table. Timers need the RocksDB
-    state store; the session's own choice is back in place afterwards."""
-    conf, name = rows.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
-    usual = conf.get(name)
-    conf.set(name, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    try:
-        return run_to_table(rows, target, checkpoint)
-    finally:
-        conf.set(name, usual)
-
-
-class ReservationClock(StatefulProcessor):
-    """Per booking: its open reservation, and a timer for the moment it expires.
-
-    When it has expired, only its being reserved still counts: a later version
-    with the same status starts no new reservation. That is forgotten when the
-    booking changes its status, or after ``memory``.
-    """
-
-    def __init__(self, hold: dt.timedelta, memory: dt.timedelta):
-        self.hold, self.memory = hold, memory
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.state = handle.getValueState("reservation", f"{STATE}, phase int")
-
-    def _expired(self, kept: tuple) -> Row:
-        row = dict(zip([*BOOKING_COLUMNS, "reserved_at", "reserved_schedule_id"], kept, strict=False))
-        return Row(**{**row, "status_id": EXPIRED, "changed_at": row["reserved_at"] + self.hold})
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        known = tuple(self.state.get()) if self.state.exists() else None
-        before = known
-        for row in sorted(rows, key=lambda r: r.changed_at):
-            if known and known[-1] == OPEN and row.changed_at > known[-3] + self.hold:
-                yield self._expired(known)
-                known = (*known[:-1], OVER)
-            if row.status_id != RESERVED:
-                known = None
-            else:
-                started = known[-3:] if known else (row.changed_at, row.schedule_id, OPEN)
-                known = (*[row[c] for c in BOOKING_COLUMNS], *started)
-        if known:
-            self.state.update(known)
-            if before is None or before[-3:] != known[-3:]:
-                self._wake(known)
-        elif before:
-            self.state.clear()
-
-    def _wake(self, known: tuple) -> None:
-        """A timer goes off once the feed has reached a later millisecond than its own."""
-        due = known[-3] + self.hold
-        self.handle.registerTimer(millis(due) - 1 if known[-1] == OPEN else millis(due + self.memory))
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        known = tuple(self.state.get()) if self.state.exists() else None
-        at = expiredTimerInfo.getExpiryTimeInMs()
-        if known and known[-1] == OPEN and millis(known[-3] + self.hold) - 1 <= at:
-            yield self._expired(known)
-            known = (*known[:-1], OVER)
-            self.state.update(known)
-            self._wake(known)
-        elif known and known[-1] == OVER and millis(known[-3] + self.hold + self.memory) <= at:
-            self.state.clear()
-
-    def close(self) -> None:
-        pass
 
 
 def expire_reservations(
@@ -103,15 +24,51 @@ def expire_reservations(
     next version with another status, that of the last moment included. The
     versions written carry ``reserved_at`` and ``reserved_schedule_id``, moment
     and run of the start. Changes must come in order of ``changed_at``; a
-    reservation expires as soon as the feed has reached its last moment, to the
-    millisecond, whether or not its booking changes again. Progress, state and
-    timers are checkpointed, and files are listed once, so a restart neither
-    repeats nor loses an expiry.
+    reservation expires as soon as the feed has reached its last moment, whether
+    or not its booking changes again.
+
+    The newest version of every reserved booking is kept from batch to batch.
+    Once it has expired, only its being reserved still counts: a later version
+    with the same status starts no new reservation. That is forgotten when the
+    booking changes its status, or after ``memory``. A restart neither repeats
+    nor loses an expiry.
     """
-    clock = (
-        changes.withColumn("event_time", event_time("changed_at"))
-        .withWatermark("event_time", "0 seconds")
-        .groupBy("booking_id")
-        .transformWithState(ReservationClock(hold, memory), STATE, "Append", "EventTime")
-    )
-    return start_with_timers(clock, target, checkpoint)
+    spark = changes.sparkSession
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch_applied(spark, target, batch_id):
+            return
+        state, (before,) = last_state(spark, target, ["reached"])
+        new = batch.select(*BOOKING_COLUMNS)
+        if before is not None:
+            new = new.where(F.col("changed_at") >= moment(before))
+        newest = new.agg(F.max("changed_at").cast("string")).first()[0]
+        reached = newest or before
+        nothing = F.lit(None)
+        rows = new.withColumn("reserved_at", nothing.cast("timestamp_ntz")).withColumn("reserved_schedule_id", nothing.cast("long"))
+        if state is not None:
+            rows = rows.unionByName(state)
+        copies = Window.partitionBy("booking_id", "changed_at").orderBy(F.col("reserved_at").desc_nulls_last())
+        versions = Window.partitionBy("booking_id").orderBy("changed_at")
+        once = rows.repartition("booking_id").withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy")
+        reserved = F.coalesce(F.col("status_id") == RESERVED, F.lit(False))
+        start = F.when(F.col("reserved_at").isNotNull(), F.struct("reserved_at", "reserved_schedule_id")).when(
+            reserved & ~F.coalesce(F.lag(reserved).over(versions), F.lit(False)), F.struct(F.col("changed_at").alias("reserved_at"), F.col("schedule_id").alias("reserved_schedule_id"))
+        )
+        told = (
+            once.withColumn("start", start)
+            .withColumn("start", F.last("start", ignorenulls=True).over(versions))
+            .withColumn("next_at", F.lead("changed_at").over(versions))
+            .where(reserved)
+            .select(*BOOKING_COLUMNS, "next_at", F.col("start.reserved_at"), F.col("start.reserved_schedule_id"))
+            .withColumn("due", F.col("reserved_at") + F.lit(hold))
+        )
+        expired = told.where((F.col("changed_at") <= F.col("due")) & F.coalesce(F.col("next_at") > F.col("due"), F.col("due") <= moment(reached)))
+        if before is not None:
+            expired = expired.where(F.col("due") > moment(before))
+        written = expired.withColumn("status_id", F.lit(EXPIRED)).withColumn("changed_at", F.col("due")).drop("due", "next_at")
+        append_once(written, target, batch_id, ["booking_id", "reserved_at"])
+        waiting = told.where(F.col("next_at").isNull() & (F.col("due") + F.lit(memory) > moment(reached))).drop("due", "next_at")
+        keep_state(waiting, target, batch_id, {"reached": reached})
+
+    return changes.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
