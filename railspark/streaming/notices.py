@@ -3,68 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from railspark.streaming.reservations import millis, start_with_timers
-from railspark.streaming.sinks import event_time
-
-NOTICE = "account_id long, schedule_id long, outcome string, decided_at timestamp_ntz"
-
-
-class SaleClock(StatefulProcessor):
-    """Per run (and part of its accounts): when its sales opened, and who waits since when.
-
-    An account that has been answered is only remembered for ``memory``, so that
-    asking again gives no second notice.
-    """
-
-    def __init__(self, patience: dt.timedelta, memory: dt.timedelta):
-        self.patience, self.memory = patience, memory
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.opened = handle.getValueState("opened", "at timestamp_ntz")
-        self.asked = handle.getMapState("asked", "account_id long", "at timestamp_ntz, answered boolean")
-
-    def _tell(self, run: int, account: int, asked: dt.datetime, opened: dt.datetime | None) -> Iterator[Row]:
-        if opened is not None and asked <= opened <= asked + self.patience:
-            self.asked.updateValue((account,), (asked, True))
-            self.handle.registerTimer(millis(asked + self.patience + self.memory))
-            yield Row(account_id=account, schedule_id=run, outcome="told", decided_at=opened)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        events = sorted(((r.at, r.account_id) for r in rows), key=lambda e: (e[0], e[1] is not None))
-        opened = self.opened.get()[0] if self.opened.exists() else None
-        listed = next((at for at, account in events if account is None), None)
-        if opened is None and listed is not None:
-            opened = listed
-            self.opened.update((opened,))
-            for (account,), (asked, answered) in list(self.asked.iterator()):
-                if not answered:
-                    yield from self._tell(key[0], account, asked, opened)
-        for at, account in events:
-            if account is not None and not self.asked.containsKey((account,)):
-                self.asked.updateValue((account,), (at, False))
-                self.handle.registerTimer(millis(at + self.patience))
-                yield from self._tell(key[0], account, at, opened)
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        now = expiredTimerInfo.getExpiryTimeInMs()
-        for (account,), (asked, answered) in list(self.asked.iterator()):
-            until = asked + self.patience
-            if not answered and millis(until) <= now:
-                self.asked.updateValue((account,), (asked, True))
-                self.handle.registerTimer(millis(until + self.memory))
-                yield Row(account_id=account, schedule_id=key[0], outcome="closed", decided_at=until)
-            elif answered and millis(until + self.memory) <= now:
-                self.asked.removeKey((account,))
-
-    def close(self) -> None:
-        pass
+from railspark.streaming.sinks import append_once, batch_applied, keep_state, last_state, moment
 
 
 def notify_of_sales(
@@ -79,15 +23,41 @@ def notify_of_sales(
     when the patience is over and both streams have gone on past that moment.
     Sales open with the first listing of any fare of the run. Both streams come in
     order of time; rows with NULLs don't count. The accounts of a run are dealt
-    to ``parts`` states, so a run that everybody waits for is spread over tasks.
-    Progress, state and timers are checkpointed: a restart repeats no notice.
+    to ``parts`` parts, so a run that everybody waits for is spread over tasks.
+
+    The opening of every run and who waits since when are kept from batch to batch
+    (an opening has no account). An account that has been answered is only
+    remembered for ``memory``, so that asking again gives no second notice. A
+    restart repeats no notice.
     """
+    spark = subscriptions.sparkSession
     asked = subscriptions.select("schedule_id", "account_id", F.col("created_at").alias("at")).dropna()
     runs = prices.select("price_id", "schedule_id").dropna()
     listed = pricelistings.dropna().join(runs, "price_id").select("schedule_id", F.lit(None).cast("long").alias("account_id"), F.col("listed_at").alias("at"))
-    part = F.pmod(F.xxhash64("account_id"), F.lit(parts)).cast("int")
-    asked = asked.withColumn("part", part)
-    listed = listed.withColumn("part", F.explode(F.array(*[F.lit(i) for i in range(parts)])))
-    both = [rows.withColumn("event_time", event_time("at")).withWatermark("event_time", "0 seconds") for rows in (asked, listed)]
-    clock = both[0].unionByName(both[1]).groupBy("schedule_id", "part").transformWithState(SaleClock(patience, memory), NOTICE, "Append", "EventTime")
-    return start_with_timers(clock, target, checkpoint)
+    opening = F.col("account_id").isNull()
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if batch_applied(spark, target, batch_id):
+            return
+        state, before = last_state(spark, target, ["asked", "listed"])
+        newest = batch.agg(*[F.max(F.when(own, F.col("at"))).cast("string") for own in (~opening, opening)]).first()
+        reached = [max(filter(None, both), default=None) for both in zip(before, newest, strict=True)]
+        over = moment(min(reached) if all(reached) else None)
+        rows = batch.withColumn("answered", F.lit(False))
+        if state is not None:
+            rows = rows.unionByName(state)
+        first = rows.groupBy("schedule_id", "account_id").agg(F.min("at").alias("at"), F.max("answered").alias("answered"))
+        opened = first.where(opening).select("schedule_id", F.col("at").alias("opened"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
+        waiting = first.where(~opening).withColumn("part", F.pmod(F.xxhash64("account_id"), F.lit(parts)).cast("int"))
+        until = F.col("at") + F.lit(patience)
+        outcome = F.when(F.col("answered"), None).when(F.col("opened").between(F.col("at"), until), "told").when(until < over, "closed")
+        decided = waiting.join(opened, ["schedule_id", "part"], "left").withColumn("outcome", outcome)
+        notices = decided.where("outcome IS NOT NULL").select(
+            "account_id", "schedule_id", "outcome", F.when(F.col("outcome") == "told", F.col("opened")).otherwise(until).alias("decided_at")
+        )
+        append_once(notices, target, batch_id, ["account_id", "schedule_id"])
+        known = decided.withColumn("answered", F.col("answered") | F.col("outcome").isNotNull()).select("schedule_id", "account_id", "at", "answered")
+        known = known.where(~F.col("answered") | F.coalesce(until + F.lit(memory) > over, F.lit(True)))
+        keep_state(known.unionByName(first.where(opening)), target, batch_id, dict(zip(("asked", "listed"), reached, strict=True)))
+
+    return asked.unionByName(listed).writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
