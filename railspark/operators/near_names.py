@@ -3,12 +3,14 @@
 Two names are one replaced character apart exactly when leaving out the same
 place gives the same rest, and one inserted character apart when leaving out a
 place of the longer gives the shorter. So every name is indexed under itself and
-under what is left without each of its characters; equal entries are links.
+under what is left without each of its characters; equal entries are links. An
+entry holds a digest of its text, since the index has many times more entries than
+there are names, and it is dealt out once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railspark.functions.keys import name_key
@@ -24,12 +26,14 @@ def near_name_links(names: DataFrame) -> DataFrame:
     apart. Names that differ in the same place are all linked to the first."""
     places = F.sequence(F.lit(1), F.greatest(F.char_length("name"), F.lit(1)))
     rests = F.transform(places, lambda i: F.struct(i.alias("place"), F.concat(F.substring("name", F.lit(1), i - 1), F.substring("name", i + 1, F.char_length("name"))).alias("rest")))
-    index = names.select("node", "birth", F.inline(rests))
-    first = index.groupBy("birth", "rest", "place").agg(F.min("node").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    replaced = index.join(first, ["birth", "rest", "place"]).where("a != node").select("a", F.col("node").alias("b"))
-    whole = names.select(F.col("node").alias("a"), "birth", F.col("name").alias("rest"))
-    inserted = index.join(whole, ["birth", "rest"]).select("a", F.col("node").alias("b"))
-    return replaced.unionByName(inserted).distinct()
+    itself = F.array(F.struct(F.lit(0).alias("place"), F.col("name").alias("rest")))
+    entries = names.select("node", "birth", F.inline(F.concat(itself, rests)))
+    digest = [F.xxhash64("birth", "rest").alias("d1"), F.xxhash64("rest", "birth").alias("d2")]  # 128 bits together
+    index = entries.select("node", "place", *digest).repartition("d1")
+    whole = F.max(F.when(F.col("place") == 0, F.col("node"))).over(Window.partitionBy("d1", "d2"))
+    first = F.min("node").over(Window.partitionBy("d1", "d2", "place"))
+    near = index.withColumn("first", first).withColumn("whole", whole).where("place > 0 AND (first != node OR whole IS NOT NULL)")
+    return near.select(F.explode(F.array("first", "whole")).alias("a"), F.col("node").alias("b")).where("a != b").distinct()
 
 
 def match_people(imports: DataFrame, passengers: DataFrame, key: Column | None = None) -> DataFrame:
@@ -48,7 +52,7 @@ def match_people(imports: DataFrame, passengers: DataFrame, key: Column | None =
     stored = passengers.select(own.alias("name"), *columns, F.col("passenger_id"), F.lit(None).cast("long").alias("import_id"))
     taken = imports.select((own if key is None else key).alias("name"), *columns, F.lit(None).cast("long").alias("passenger_id"), "import_id")
     usable = F.coalesce(F.trim("name") != "", F.lit(False)) & F.col("birth").isNotNull()
-    node = F.md5(F.concat_ws(" ", F.col("birth").cast("string"), "name").cast("binary"))
+    node = F.unhex(F.md5(F.concat_ws(" ", F.col("birth").cast("string"), "name").cast("binary")))
     rows = stored.unionByName(taken).where(usable).withColumn("node", node)
     nodes = rows.groupBy("node", "name", "birth").agg(
         F.min("passenger_id").alias("known"), F.min("import_id").alias("first"), F.count(F.lit(1)).alias("records")
