@@ -37,8 +37,9 @@ def back_up(spark: SparkSession, rows: DataFrame, root: str, at: str | dt.dateti
     if before and before[-1] >= name:
         raise ValueError(f"{before[-1]} was taken already")
     known = read_published(spark, f"{root}/{before[-1]}", "ranges") if before else spark.createDataFrame([], RANGES)
-    cut = rows.withColumn("key_range", key_range(key, span)).persist()
-    line = F.to_json(F.struct(F.col(key), F.struct(*rows.columns)), {"ignoreNullFields": "false"})
+    # Dealt out once: ranges are told apart and written where they then lie.
+    cut = rows.withColumn("key_range", key_range(key, span)).repartition("key_range").persist()
+    line = F.md5(F.to_json(F.struct(F.col(key), F.struct(*rows.columns)), {"ignoreNullFields": "false"}))
     now = cut.groupBy("key_range").agg(F.count(F.lit(1)).alias("rows"), F.sha2(F.array_join(F.array_sort(F.collect_list(line)), "\n"), 256).alias("digest"))
     old = known.select("key_range", F.col("digest").alias("old_digest"), F.col("stored_in").alias("old_place"))
     same = F.col("digest").eqNullSafe(F.col("old_digest"))
@@ -46,7 +47,7 @@ def back_up(spark: SparkSession, rows: DataFrame, root: str, at: str | dt.dateti
     if partial:
         listed = listed.unionByName(known.join(now, "key_range", "left_anti"))
     changed = listed.where(F.col("stored_in") == name).select("key_range")
-    stored = cut.join(changed, "key_range", "left_semi").repartitionByRange("key_range").sortWithinPartitions("key_range", key)
+    stored = cut.join(changed, "key_range", "left_semi").sortWithinPartitions("key_range", key)
     write_set(spark, {"changed": stored, "ranges": listed}, f"{root}/{name}", compression="gzip")
     cut.unpersist()
     return read_published(spark, f"{root}/{name}", "ranges").where(F.col("stored_in") == name).select(F.lit(name).alias("snapshot"), "key_range", "rows")
