@@ -296,9 +296,11 @@ FROM content GROUP BY night, key_range HAVING night = TIMESTAMP '2025-10-01 03:0
 """
 
 
-def build_ticket_facts(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
+def build_ticket_facts(spark: SparkSession, root: str, buckets: int | None = None) -> DataFrame:
     """One wide row per ticket, stored for analysts. Tickets and current bookings
-    are kept as tables in buckets of ``booking_id``, which later joins reuse."""
+    are kept as tables in buckets of ``booking_id``, which later joins reuse; the
+    more tickets there are, the more ``buckets``."""
+    buckets = buckets or layout.buckets_for(read_table(spark, root, "bookedseats"))
     t = read_tables(spark, root, ("schedules", "trains", "seats", "carriages", "passengers", "prices"))
     base = new_work_dir(spark, "ticket-facts")
     run = base.rsplit("-", 1)[1]

@@ -56,6 +56,11 @@ def write_clustered(
     return paths
 
 
+def buckets_for(rows: DataFrame, each: int = 1_000_000, least: int = 16) -> int:
+    """How many buckets keep a bucket of ``rows`` at about ``each`` rows or fewer."""
+    return max(least, -(-rows.count() // each))
+
+
 def write_bucketed(rows: DataFrame, key: str, buckets: int, path: str, name: str) -> DataFrame:
     """Store ``rows`` at ``path`` as catalog table ``name``, in buckets of ``key``.
 
