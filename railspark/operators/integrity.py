@@ -65,24 +65,24 @@ def check_foreign_keys(
     """Rows whose non-NULL foreign key names no row of the parent, one row per
     distinct (child table, column, child key, value).
 
-    Each relation is a ``left_anti`` join of the child's distinct
-    ``(key, value)`` pairs against the parent's distinct keys; the planner
-    broadcasts a parent only when its measured size is small.
+    Each relation is a ``left_anti`` join that hashes the parent's keys and
+    streams the child's rows past them: a task holds its share of the keys and
+    no child rows, however many of them name one parent. Only the rows left
+    over are made distinct, after a shuffle of their own, so that adaptive
+    execution can split the join where one parent has most rows. The hashed keys
+    can't spill: with very large parents, raise ``spark.sql.shuffle.partitions``.
     """
     out = []
     for child, col, parent in relations:
         if child not in tables or parent not in tables:
             continue
-        key = key_of(child)
-        pairs = (
+        rows = (
             tables[child]
             .where(F.col(col).isNotNull())
-            .select(F.col(key).cast("long").alias("row_key"), F.col(col).cast("long").alias("value"))
-            .distinct()
-        )
-        orphans = pairs.join(
-            parent_keys(tables, parent), pairs["value"] == F.col("_pk"), "left_anti"
+            .select(F.col(key_of(child)).cast("long").alias("row_key"), F.col(col).cast("long").alias("value"))
         )
+        keys = tables[parent].select(F.col(key_of(parent)).alias("_pk")).where(F.col("_pk").isNotNull())
+        orphans = rows.join(keys.hint("shuffle_hash"), rows["value"] == keys["_pk"], "left_anti")
         out.append(
             orphans.select(
                 F.lit(child).alias("child_table"),
@@ -91,7 +91,7 @@ def check_foreign_keys(
                 "value",
             )
         )
-    return _union_all(out)
+    return _union_all(out).repartition("row_key").distinct()
 
 
 def check_value_lengths(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -53,6 +53,22 @@ def test_injected_faults_found_exactly(spark):
     assert acc.count() == 2 and rej.count() == 1
 
 
+def test_foreign_keys_stream_child_rows_past_the_parents(spark):
+    trains = spark.range(1, 4).selectExpr("id AS train_id")
+    # most rows name one train; some come twice, one names none, two trains are missing
+    carriages = spark.createDataFrame(
+        [(i, 1) for i in range(50)] + [(60, 7), (60, 7), (60, 8), (61, 7), (62, None), (None, 7), (None, 7)],
+        "carriage_id long, train_id long")
+    out = ig.check_foreign_keys({"trains": trains, "carriages": carriages})
+    got = sorted(((r.row_key, r.value) for r in out.collect()), key=str)
+    assert got == [(60, 7), (60, 8), (61, 7), (None, 7)]
+    # below the join nothing sorts or groups, so no task gathers child rows
+    plan = out._jdf.queryExecution().sparkPlan().toString()
+    join = plan.index("ShuffledHashJoin")
+    assert "LeftAnti, BuildRight" in plan[join:]
+    assert "Aggregate" not in plan[join:] and "SortMergeJoin" not in plan
+
+
 def test_batch_validation_judges_only_the_batch(spark):
     trains = spark.createDataFrame([(1, 1, 1, "a")], "train_id long, type_id int, number int, name string")
     batch = spark.createDataFrame([(1, 2, 2, "b"), (2, 2, 2, "c")],
